@@ -25,6 +25,7 @@ from ..functions import rules
 from ..functions.messages import ACCEPTED_REASONS
 from ..functions.money import line_amount, total
 from ..sources.schemas import AMOUNT, MONEY, TOTAL
+from .deliveries import confirmed_deliveries_snapshot
 from .feeds import distinct_requests
 from .sales import REQUEST_ORDER, cents_to_amount, sale_reason_of
 from .scan import ADD, KEEP, NULLIFY, SALE, scan_stock
@@ -256,3 +257,22 @@ def open_deliveries_after_replay(details: DataFrame, deliveries: DataFrame) -> D
         "cost_price",
     )
     return stored.unionByName(scheduled).join(taken, "id", "left_anti")
+
+
+def deliveries_after_replay(details: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The deliveries ledger after the replay: new receipts and schedules appended under
+    their delivery ids, and confirmed deliveries marked 'Received' under the confirming actor."""
+    from .deliveries import confirmed_deliveries_snapshot
+
+    c = F.col
+    made = details.where(c("reason").isin("received", "scheduled")).select(
+        c("delivery_id").alias("id"),
+        "product_id",
+        "quantity",
+        c("ts").alias("delivery_date"),
+        c("actor").alias("attendee_name"),
+        F.when(c("reason") == "received", F.lit("Received")).otherwise(F.lit("Scheduled")).alias("status"),
+        "cost_price",
+    )
+    confirmed = details.where(c("reason") == "confirmed").select("delivery_id", "actor", F.lit(True).alias("accepted"))
+    return confirmed_deliveries_snapshot(deliveries.unionByName(made), confirmed)

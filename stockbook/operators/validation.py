@@ -144,7 +144,7 @@ WITH r AS (
            CASE WHEN p.id IS NULL THEN 'unknown_product' END,
            CASE WHEN r.quantity IS NULL OR r.quantity < 1 THEN 'bad_quantity' END,
            CASE WHEN r.null_amount THEN 'null_amount' END,
-           CASE WHEN r.odd_status THEN 'odd_status' END], x -> x IS NOT NULL)) AS issues
+           CASE WHEN r.odd_status THEN 'odd_status' END], lambda x: x IS NOT NULL)) AS issues
   FROM r LEFT JOIN products p ON r.product_id = p.id
 )
 SELECT * FROM f WHERE len(issues) > 0

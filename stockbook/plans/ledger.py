@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import deliveries as dl
-from ..operators import feeds, replay, sales
-from ..sources.tables import new_output_dir, read_table, work_root, write_once, write_table
+from ..functions import rules
+from ..operators import feeds, replay, reports, sales
+from ..sources.tables import new_output_dir, read_table, run_once, work_root, write_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -165,11 +166,9 @@ def daily_closing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def low_stock_after_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..operators.reports import low_stock
-
     products = _t(spark, data_dir, "products")
     details = _replay(spark, data_dir, new_output_dir(spark, "low_stock_after_replay"))
-    return low_stock(replay.products_after_replay(replay.closing_stock(details, products), products))
+    return reports.low_stock(replay.products_after_replay(replay.closing_stock(details, products), products))
 
 
 def profit_and_loss_after_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,38 +185,30 @@ def apply_request_batch(spark: SparkSession, data_dir: str, batch: str | None =
     """The nightly ledger job: validate, de-duplicate, replay and publish new snapshots.
 
     Output goes to ``<shared folder>/stockbook/batches/<batch>``, ``batch``
-    defaulting to a digest of ``data_dir``. Each table is committed once; a rerun
-    after a stop reuses committed tables and computes only the missing ones from
-    the same inputs, so nothing is applied twice.
+    defaulting to a digest of ``data_dir``: the quarantined requests, the
+    outcomes, the products snapshot with closing stock, the new sales rows and
+    the deliveries table with new and confirmed rows. All of it is committed
+    together; a rerun after a stop returns the committed tables, or recomputes
+    them all from the same inputs, so nothing is applied twice.
     """
     batch = batch or hashlib.sha256(data_dir.encode()).hexdigest()[:16]
-    out = f"{work_root(spark)}/stockbook/batches/{batch}"
-    products = _t(spark, data_dir, "products")
-    deliveries = _t(spark, data_dir, "deliveries")
-    commands = _commands(spark, data_dir)
-
-    from ..functions import rules
-
-    c = F.col
-    quarantine = feeds.distinct_requests(commands).withColumn(
-        "reason", rules.command_reason(c("kind"), c("delivery_id"), c("quantity"), c("cost_price"))
-    )
-    write_once(spark, quarantine.where(c("reason").isNotNull()), f"{out}/quarantine")
-    details = write_once(spark, replay.replay_details(commands, products, deliveries), f"{out}/outcomes")
-    closing = replay.closing_stock(details, products)
-    write_once(spark, replay.products_after_replay(closing, products), f"{out}/products")
-    sold = details.where(c("reason") == "sold")
-    write_once(spark, sales.append_sale_rows(sold, _t(spark, data_dir, "sale_records")), f"{out}/sales_appended")
-    new_deliveries = details.where(c("reason").isin("received", "scheduled")).select(
-        c("delivery_id").alias("id"),
-        "product_id",
-        "quantity",
-        c("ts").alias("delivery_date"),
-        c("actor").alias("attendee_name"),
-        F.when(c("reason") == "received", F.lit("Received")).otherwise(F.lit("Scheduled")).alias("status"),
-        "cost_price",
-    )
-    confirmed = details.where(c("reason") == "confirmed").select("delivery_id", "actor", F.lit(True).alias("accepted"))
-    merged = dl.confirmed_deliveries_snapshot(deliveries.unionByName(new_deliveries), confirmed)
-    write_once(spark, merged, f"{out}/deliveries")
-    return replay.replay_ledger(details)
+    root = f"{work_root(spark)}/stockbook/batches/{batch}"
+
+    def build(folder: str) -> None:
+        products = _t(spark, data_dir, "products")
+        deliveries = _t(spark, data_dir, "deliveries")
+        commands = _commands(spark, data_dir)
+        c = F.col
+        quarantine = feeds.distinct_requests(commands).withColumn(
+            "reason", rules.command_reason(c("kind"), c("delivery_id"), c("quantity"), c("cost_price"))
+        )
+        write_table(quarantine.where(c("reason").isNotNull()), f"{folder}/quarantine")
+        details = _stored(spark, replay.replay_details(commands, products, deliveries), f"{folder}/outcomes")
+        closing = replay.closing_stock(details, products)
+        write_table(replay.products_after_replay(closing, products), f"{folder}/products")
+        sold = details.where(c("reason") == "sold")
+        write_table(sales.append_sale_rows(sold, _t(spark, data_dir, "sale_records")), f"{folder}/sales_appended")
+        write_table(replay.deliveries_after_replay(details, deliveries), f"{folder}/deliveries")
+
+    folder = run_once(spark, root, build)
+    return replay.replay_ledger(spark.read.parquet(f"{folder}/outcomes"))

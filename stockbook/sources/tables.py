@@ -12,6 +12,7 @@ import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from . import schemas
@@ -104,28 +105,41 @@ def publish(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> str
     return version
 
 
-def committed(spark: SparkSession, path: str) -> str | None:
-    """The committed attempt folder of an output written by ``write_once``, if any."""
+def committed(spark: SparkSession, root: str) -> str | None:
+    """The attempt folder committed under ``root`` by ``run_once``, if any."""
     try:
-        return spark.read.json(f"{path}/_COMMITTED").first()["attempt"]
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+        row = spark.read.schema("attempt string").json(f"{root}/_COMMITTED").first()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+    return row["attempt"] if row else None
 
 
-def write_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` under ``path`` unless an earlier run already committed it; return the stored rows.
+def run_once(spark: SparkSession, root: str, build) -> str:
+    """Run ``build(folder)`` into a fresh attempt folder and commit it, unless ``root`` is committed.
 
-    Each attempt writes its own folder and then a ``_COMMITTED`` marker naming
-    it, so a run stopped half-way leaves no committed partial table, and a rerun
-    reuses what was committed instead of applying anything twice.
+    ``build`` writes any number of tables under the folder it is given. The
+    ``_COMMITTED`` marker naming that folder is written last, so a run stopped
+    half-way commits nothing, and a rerun returns the committed folder instead
+    of applying anything twice. Returns the committed folder.
     """
-    done = committed(spark, path)
+    done = committed(spark, root)
     if done is None:
-        done = f"{path}/attempt={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(done)
+        done = f"{root}/attempt={uuid.uuid4().hex}"
+        build(done)
         spark.createDataFrame([(done,)], "attempt string").coalesce(1).write.mode("errorifexists").json(
-            f"{path}/_COMMITTED"
+            f"{root}/_COMMITTED"
         )
-    return spark.read.parquet(done)
+    return done
+
+
+def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """Committed attempt folders of every root matching ``pattern`` (one small row each)."""
+    try:
+        rows = spark.read.schema("attempt string").json(f"{pattern}/_COMMITTED").collect()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+    return sorted(row["attempt"] for row in rows)
