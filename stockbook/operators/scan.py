@@ -10,12 +10,16 @@ single hash shuffle on ``product_id`` and a sort within partitions (external,
 spills to disk) bring every product's rows together in order, opening row
 first. ``mapInPandas`` then walks each partition's Arrow batches once, carrying
 only the current product's stock between batches, so memory stays at one batch
-however many requests a product has. Unknown products are simply those with no
+however many requests a product has. Within a batch, each product's run of rows
+is first tried as one vectorised step: if stock never goes short over the run,
+every sale is admitted and stock is a cumulative sum; only runs where stock
+runs short are walked row by row. Unknown products are simply those with no
 open row. Prices cross into Python as integer cents and never as decimals.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,68 +50,118 @@ _RESULTS = [
 ]
 
 
+class _Product:
+    """The scan's state: the product being walked and its stock so far."""
+
+    def __init__(self):
+        self.product = None
+        self.known = False
+        self.stock = None
+        self.cents = None
+        self.last_request = None
+
+    def start(self, product):
+        self.product, self.known, self.stock, self.cents = product, False, None, None
+
+
+def _walk_rows(st, i, end, ops, qtys, rids, codes, after, seen, units, keep):
+    """Row-at-a-time walk of rows [i, end) of one product, for runs where stock runs short."""
+    stock = st.stock
+    for j in range(i, end):
+        if rids[j] == st.last_request:
+            # An exact copy of the previous request: applied once only.
+            keep[j] = False
+            continue
+        st.last_request = rids[j]
+        op = ops[j]
+        if op == SALE:
+            q = qtys[j]
+            if not st.known:
+                codes[j] = NOT_FOUND
+            elif stock is None or st.cents is None:
+                codes[j] = INVALID_PRODUCT
+            elif stock >= q:
+                stock -= q
+                codes[j] = SOLD
+                after[j] = stock
+                units[j] = st.cents
+            else:
+                codes[j] = INSUFFICIENT
+                after[j] = stock
+        elif not st.known:
+            pass
+        elif op == ADD:
+            if stock is not None:
+                stock += qtys[j]
+            after[j] = stock
+        elif op == NULLIFY:
+            stock = None
+        else:
+            after[j] = stock
+        if st.known:
+            seen[j] = stock
+    st.stock = stock
+
+
 def _walk(batches):
-    product = None
-    known = False
-    stock = None
-    cents = None
-    last_request = None
+    """Walk sorted rows; per product, vectorise each run where stock never goes short."""
+    st = _Product()
     for pdf in batches:
-        requests = pdf["request_id"].tolist()
-        pids = pdf["product_id"].tolist()
-        ops = pdf["op"].tolist()
-        qtys = pdf["qty"].tolist()
+        n = len(pdf)
+        pids = pdf["product_id"].to_numpy()
+        ops_np = pdf["op"].to_numpy()
+        qty_np = pdf["qty"].to_numpy()
+        rid_np = pdf["request_id"].to_numpy()
+        ops, qtys, rids = ops_np.tolist(), qty_np.tolist(), rid_np.tolist()
         openings = pdf["opening"].tolist()
         has_stock = pdf["has_stock"].tolist()
         prices = pdf["price_cents"].tolist()
         has_price = pdf["has_price"].tolist()
-        n = len(pids)
         codes = [0] * n
         after = [None] * n
         seen = [None] * n
         units = [None] * n
         keep = [True] * n
-        for i in range(n):
-            pid = pids[i]
-            if pid != product:
-                product, known, stock, cents = pid, False, None, None
-            op = ops[i]
-            if op != OPEN and requests[i] == last_request:
-                # An exact copy of the previous request: applied once only.
-                keep[i] = False
+        cuts = [0, *(np.flatnonzero(pids[1:] != pids[:-1]) + 1).tolist(), n]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if a == b:
                 continue
-            last_request = requests[i]
-            if op == OPEN:
-                known = True
-                stock = int(openings[i]) if has_stock[i] else None
-                cents = int(prices[i]) if has_price[i] else None
+            if pids[a] != st.product:
+                st.start(pids[a])
+            i = a
+            if ops[i] == OPEN:
+                st.known = True
+                st.stock = int(openings[i]) if has_stock[i] else None
+                st.cents = int(prices[i]) if has_price[i] else None
                 keep[i] = False
-            elif op == SALE:
-                q = qtys[i]
-                if not known:
-                    codes[i] = NOT_FOUND
-                elif stock is None or cents is None:
-                    codes[i] = INVALID_PRODUCT
-                elif stock >= q:
-                    stock -= q
-                    codes[i] = SOLD
-                    after[i] = stock
-                    units[i] = cents
-                else:
-                    codes[i] = INSUFFICIENT
-                    after[i] = stock
-            elif not known:
-                pass
-            elif op == ADD:
-                if stock is not None:
-                    stock += qtys[i]
-                after[i] = stock
-            elif op == NULLIFY:
-                stock = None
-            else:
-                after[i] = stock
-            if known:
-                seen[i] = stock
+                i += 1
+            if i == b:
+                continue
+            run_ops = ops_np[i:b]
+            run_rids = rid_np[i:b]
+            fast = (
+                st.known
+                and st.stock is not None
+                and st.cents is not None
+                and not (run_ops == NULLIFY).any()
+                and rids[i] != st.last_request
+                and not (run_rids[1:] == run_rids[:-1]).any()
+            )
+            if fast:
+                run_qty = qty_np[i:b]
+                moves = np.where(run_ops == SALE, -run_qty, np.where(run_ops == ADD, run_qty, 0))
+                level = st.stock + np.cumsum(moves)
+                if level.min() >= 0:
+                    levels = level.tolist()
+                    after[i:b] = levels
+                    seen[i:b] = levels
+                    for j in np.flatnonzero(run_ops == SALE).tolist():
+                        codes[i + j] = SOLD
+                        units[i + j] = st.cents
+                    st.stock = levels[-1]
+                    st.last_request = rids[b - 1]
+                    continue
+            _walk_rows(st, i, b, ops, qtys, rids, codes, after, seen, units, keep)
         out = pdf.drop(columns=_DROPPED)
         out["scan_code"] = pd.array(codes, dtype="int8")
         out["stock_after"] = pd.array(after, dtype="Int64")
@@ -145,6 +199,7 @@ def scan_stock(events: DataFrame, products: DataFrame, order: list[str]) -> Data
     payload = [c for c in events.columns if c not in ("product_id", "op", "qty")]
     sort_keys = [c for c in order if c in payload]
     blank = {c: F.lit(None).cast(events.schema[c].dataType) for c in payload}
+    blank["request_id"] = F.lit(-1).cast("bigint")
     opens = opening_rows(products).select(
         *[F.col(c) for c in _SCAN_COLUMNS], *[blank[c].alias(c) for c in payload]
     )
