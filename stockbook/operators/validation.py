@@ -79,10 +79,15 @@ def validate_requests(
     cart_lines: DataFrame,
     restock_requests: DataFrame,
 ) -> DataFrame:
-    """First failing form rule per distinct request, NULL when valid."""
+    """First failing form rule per distinct request, NULL when valid.
+
+    Each feed is narrowed to (request_id, source, reason) first; copies of a
+    request narrow to equal rows, so one ``distinct`` over the union removes
+    them all with a single shuffle of three small columns.
+    """
 
     def tagged(feed: DataFrame, source: str, reason) -> DataFrame:
-        return distinct_requests(feed).select("request_id", F.lit(source).alias("source"), reason.alias("reason"))
+        return feed.select("request_id", F.lit(source).alias("source"), reason.alias("reason"))
 
     c = F.col
     every = (
@@ -100,7 +105,7 @@ def validate_requests(
             )
         )
     )
-    return every.select("request_id", "source", c("reason").isNull().alias("valid"), "reason")
+    return distinct_requests(every).select("request_id", "source", c("reason").isNull().alias("valid"), "reason")
 
 
 VALIDATE_REQUESTS_SQL = """
