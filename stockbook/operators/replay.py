@@ -8,8 +8,9 @@ settled beforehand, in parallel:
 * confirmations. Whether a confirmation succeeds depends only on its delivery:
   the first confirmation ordered after the delivery became pending wins (a
   stored 'Scheduled' row is pending from the start; a scheduled request from
-  its own position on). That is a grouped minimum per delivery id, joined back;
-  the scan then only adds the delivered quantity at the right moment.
+  its own position on). That is a first-row window per delivery id over the
+  confirmations joined to their delivery; the scan then only adds the
+  delivered quantity at the right moment.
 
 The same operator serves batch replay in (ts, request_id) order and streaming
 micro-batches in arrival order (ingested_at, ts, request_id), where the stored
@@ -18,7 +19,7 @@ tables are the state left by earlier batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
@@ -71,7 +72,13 @@ def delivery_registry(deliveries: DataFrame, commands: DataFrame, order: list[st
 
 
 def settle_confirmations(commands: DataFrame, registry: DataFrame, order: list[str]) -> DataFrame:
-    """Valid confirmations with their delivery's product, quantity and verdict."""
+    """Valid confirmations with their delivery's product, quantity and verdict.
+
+    A confirmation is eligible when its delivery was pending at that moment; the
+    first eligible one per delivery wins. The join with the registry partitions
+    by delivery id, and the ``row_number`` window reuses that partitioning, so
+    settling costs one shuffle of confirmations and registry and no self-join.
+    """
     confirms = distinct_requests(commands.where((F.col("kind") == "confirm") & F.col("pre_reason").isNull()))
     confirms = confirms.withColumn("_pos", F.struct(*order))
     joined = confirms.drop("product_id", "quantity").join(registry, "delivery_id", "left")
@@ -79,9 +86,9 @@ def settle_confirmations(commands: DataFrame, registry: DataFrame, order: list[s
     exists_now = F.coalesce(F.col("d_stored"), F.lit(False)) | before
     eligible = F.coalesce(F.col("open_from_start"), F.lit(False)) | (F.coalesce(F.col("d_scheduled"), F.lit(False)) & before)
     flagged = joined.withColumn("_eligible", eligible).withColumn("_exists", exists_now)
-    winners = flagged.where("_eligible").groupBy("delivery_id").agg(F.min("_pos").alias("_pos")).withColumn("_won", F.lit(True))
-    decided = flagged.join(winners, ["delivery_id", "_pos"], "left")
-    confirmed = F.coalesce(F.col("_won"), F.lit(False))
+    turn = F.row_number().over(Window.partitionBy("delivery_id", "_eligible").orderBy(*order))
+    confirmed = F.col("_eligible") & (F.col("_turn") == 1)
+    decided = flagged.withColumn("_turn", turn)
     return decided.select(
         *[c for c in confirms.columns if c not in ("_pos", "product_id", "quantity")],
         F.when(F.col("_exists"), F.col("d_product")).alias("product_id"),
