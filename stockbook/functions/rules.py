@@ -1,7 +1,7 @@
 """Form rules every request must pass before it may touch a ledger.
 
 Each function returns a nullable reason code: NULL when the request is valid,
-else the first failing check. The order of checks is part of the contract with
+else the first failing check. The order of checks is part of the agreement with
 the shop's forms, so it is spelled out here once and reused by every job.
 """
 

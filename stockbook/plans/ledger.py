@@ -185,13 +185,18 @@ def apply_request_batch(spark: SparkSession, data_dir: str, batch: str | None =
     """The nightly ledger job: validate, de-duplicate, replay and publish new snapshots.
 
     Output goes to ``<shared folder>/stockbook/batches/<batch>``, ``batch``
-    defaulting to a digest of ``data_dir``: the quarantined requests, the
+    defaulting to a digest of the input tables' file lists (ledger folders only
+    ever gain new immutable files, so new input means a new batch): the
+    quarantined requests, the
     outcomes, the products snapshot with closing stock, the new sales rows and
     the deliveries table with new and confirmed rows. All of it is committed
     together; a rerun after a stop returns the committed tables, or recomputes
     them all from the same inputs, so nothing is applied twice.
     """
-    batch = batch or hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    inputs = ["products", "deliveries", "sale_records", "sale_requests", "delivery_requests", "confirmations"]
+    if batch is None:
+        files = sorted(f for name in inputs for f in _t(spark, data_dir, name).inputFiles())
+        batch = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
     root = f"{work_root(spark)}/stockbook/batches/{batch}"
 
     def build(folder: str) -> None:

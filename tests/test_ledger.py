@@ -59,6 +59,7 @@ def _requests(spark, rows):
 
 
 def _catalogue(spark, rows):
+    # Products made up for the test.
     return spark.createDataFrame(rows, "id bigint, name string, brand string, quantity bigint, price decimal(12,2), min_stock_level bigint")
 
 
@@ -108,3 +109,33 @@ def test_confirmation_needs_an_earlier_schedule(spark, folder):
     )
     winners = details.where("reason = 'confirmed'").groupBy("delivery_id").count().where("count > 1")
     assert winners.count() == 0
+
+
+def test_nightly_batch_publishes_consistent_snapshots(spark, folder):
+    import uuid
+
+    from stockbook.sources.tables import committed, work_root
+
+    name = f"test-{uuid.uuid4().hex[:8]}"
+    outcomes = ledger.apply_request_batch(spark, folder, batch=name)
+    first = rows_of_spark(outcomes)
+    assert_same(first, rows_of_spark(ledger.apply_request_batch(spark, folder, batch=name)))
+    assert_same(first, rows_of_spark(ledger.replay_ledger(spark, folder)))
+
+    published = committed(spark, f"{work_root(spark)}/stockbook/batches/{name}")
+    products = spark.read.parquet(f"{published}/products")
+    closing = {r["product_id"]: r["closing_stock"] for r in ledger.closing_stock(spark, folder).collect()}
+    assert {r["id"]: r["quantity"] for r in products.collect()} == closing
+
+    sold = outcomes.where("reason = 'sold'").count()
+    assert spark.read.parquet(f"{published}/sales_appended").count() == sold
+
+    deliveries = spark.read.parquet(f"{published}/deliveries")
+    stored = spark.read.parquet(f"{folder}/deliveries.parquet")
+    made = outcomes.where("reason in ('received', 'scheduled')").count()
+    assert deliveries.count() == stored.count() + made
+    confirmed = outcomes.where("reason = 'confirmed'").count()
+    received_now = deliveries.where("status = 'Received'").count()
+    received_before = stored.where("status = 'Received'").count()
+    received_new = outcomes.where("reason = 'received'").count()
+    assert received_now == received_before + received_new + confirmed

@@ -1,4 +1,4 @@
-"""Reports and lookups against their reference SQL, on clean and deliberately odd data."""
+"""Reports and lookups against SQL stating their expected result, on clean and deliberately odd data."""
 
 import pytest
 
@@ -37,7 +37,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, job, sql):
+def test_matches_expected_sql(spark, folder, name, job, sql):
     df = job(spark, folder)
     assert_same(rows_of_spark(df), rows_of_sql(folder, sql, df.columns))
 

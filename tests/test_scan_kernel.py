@@ -9,7 +9,7 @@ from stockbook.operators import scan
 OPS = [scan.SALE, scan.ADD, scan.NULLIFY, scan.KEEP]
 
 
-def reference(rows):
+def plain_walk(rows):
     """One request at a time, no batching: the rules as plainly as possible."""
     out, stock, known, cents, last = {}, {}, set(), {}, None
     for pid, op, qty, rid, opening, has_stock, price, has_price in rows:
@@ -66,14 +66,14 @@ def partitions(draw):
 
 @settings(max_examples=300, deadline=None)
 @given(partitions())
-def test_walk_matches_reference_across_batches(case):
+def test_walk_matches_plain_walk_across_batches(case):
     rows, cuts = case
     columns = ["product_id", "op", "qty", "request_id", "opening", "has_stock", "price_cents", "has_price"]
     frame = pd.DataFrame(rows, columns=columns)
     edges = [0, *cuts, len(rows)]
     batches = [frame.iloc[a:b].reset_index(drop=True) for a, b in zip(edges[:-1], edges[1:]) if b > a]
     got = pd.concat(list(scan._walk(iter(batches))) or [pd.DataFrame(columns=columns)], ignore_index=True)
-    want = reference(rows)
+    want = plain_walk(rows)
     assert len(got) == len(want)
     for r in got.itertuples():
         after = None if pd.isna(r.stock_after) else int(r.stock_after)
