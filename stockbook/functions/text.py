@@ -1,5 +1,7 @@
 """Text helpers: Unicode-aware trimming and the supplier order message."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,14 +39,18 @@ def supplier_subject(product: Column) -> Column:
 def supplier_body(product: Column, quantity: Column, sender: Column) -> Column:
     """The message body; a NULL sender gives an empty name line, and no price appears."""
     values = {
-        "{product}": F.coalesce(product, F.lit("")),
-        "{quantity}": F.coalesce(quantity.cast("string"), F.lit("")),
-        "{sender}": F.coalesce(sender, F.lit("")),
+        "product": F.coalesce(product, F.lit("")),
+        "quantity": F.coalesce(quantity.cast("string"), F.lit("")),
+        "sender": F.coalesce(sender, F.lit("")),
     }
     parts = [F.lit("\n")]
     for line in SUPPLIER_MESSAGE_LINES:
         parts.append(F.lit("    "))
-        parts.append(values.get(line, F.lit(line)))
+        for i, piece in enumerate(re.split(r"\{(\w+)\}", line)):
+            if i % 2:
+                parts.append(values[piece])
+            elif piece:
+                parts.append(F.lit(piece))
         parts.append(F.lit("\n"))
     parts.append(F.lit("    "))
     return F.concat(*parts)
