@@ -154,3 +154,79 @@ def unmet_demand_by_product(sale_outcome: DataFrame, products: DataFrame) -> Dat
     )
     names = products.select(F.col("id").alias("product_id"), "name")
     return short.join(names, "product_id", "left").select("product_id", "name", "rejected", "rejected_units")
+
+
+# Every distinct sale request with its outcome: a recursive walk over each
+# product's valid requests in (ts, request_id) order, one step per request.
+_SALE_WALK = """
+WITH RECURSIVE r AS (
+  SELECT DISTINCT request_id, ts, product_id, quantity FROM sale_requests
+), v AS (
+  SELECT r.*, p.price,
+         CASE WHEN r.quantity IS NULL OR r.quantity < 1 THEN 'invalid_quantity'
+              WHEN p.id IS NULL THEN 'not_found'
+              WHEN p.quantity IS NULL OR p.price IS NULL THEN 'invalid_product' END AS pre
+  FROM r LEFT JOIN products p ON r.product_id = p.id
+), m AS MATERIALIZED (
+  SELECT request_id, product_id, quantity,
+         row_number() OVER (PARTITION BY product_id ORDER BY ts, request_id) AS rn
+  FROM v WHERE pre IS NULL
+), w(product_id, rn, request_id, stock, ok) AS (
+  SELECT id, CAST(0 AS BIGINT), CAST(NULL AS BIGINT), quantity, false
+  FROM products WHERE quantity IS NOT NULL AND price IS NOT NULL
+  UNION ALL
+  SELECT w.product_id, m.rn, m.request_id,
+         CASE WHEN w.stock >= m.quantity THEN w.stock - m.quantity ELSE w.stock END,
+         w.stock >= m.quantity
+  FROM w JOIN m ON m.product_id = w.product_id AND m.rn = w.rn + 1
+),
+outcome AS (
+  SELECT v.request_id, v.ts, v.product_id, v.quantity,
+         COALESCE(w.ok, false) AS accepted,
+         COALESCE(v.pre, CASE WHEN w.ok THEN 'sold' ELSE 'insufficient_stock' END) AS reason,
+         CASE WHEN v.pre = 'not_found' THEN 'Product not found'
+              WHEN v.pre IS NOT NULL THEN NULL
+              WHEN w.ok THEN 'Sale recorded successfully'
+              ELSE 'Insufficient stock. Only ' || CAST(w.stock AS VARCHAR) || ' available.' END AS message,
+         CASE WHEN v.pre IS NULL THEN w.stock END AS stock_after,
+         CASE WHEN w.ok THEN CAST(v.price * v.quantity AS DECIMAL(18,2)) END AS total_price
+  FROM v LEFT JOIN w ON w.request_id = v.request_id AND w.rn > 0
+)
+"""
+
+RECORD_SALES_SQL = _SALE_WALK + """
+SELECT request_id, product_id, accepted, reason, message, stock_after, total_price FROM outcome
+"""
+
+UNMET_DEMAND_BY_PRODUCT_SQL = _SALE_WALK + """
+SELECT o.product_id, p.name, COUNT(*) AS rejected, CAST(SUM(o.quantity) AS BIGINT) AS rejected_units
+FROM outcome o LEFT JOIN products p ON o.product_id = p.id
+WHERE o.reason = 'insufficient_stock'
+GROUP BY o.product_id, p.name
+"""
+
+APPEND_SALE_ROWS_SQL = _SALE_WALK + """,
+sold AS (
+  SELECT o.*, a.actor FROM outcome o
+  JOIN (SELECT DISTINCT request_id, actor FROM sale_requests) a USING (request_id)
+  WHERE o.accepted
+)
+SELECT (SELECT COALESCE(MAX(id), 0) FROM sale_records) + row_number() OVER (ORDER BY ts, request_id) AS id,
+       request_id, product_id, quantity, total_price, ts AS sale_date, actor AS attendee_name
+FROM sold
+"""
+
+CHECKOUT_CARTS_SQL = _SALE_WALK + """,
+lines AS (
+  SELECT o.*, c.cart_id,
+         COALESCE(p.name, CAST(o.product_id AS VARCHAR), 'null') || ': ' || COALESCE(o.message, o.reason) AS error
+  FROM outcome o
+  JOIN (SELECT DISTINCT request_id, cart_id FROM sale_requests) c USING (request_id)
+  LEFT JOIN products p ON o.product_id = p.id
+)
+SELECT cart_id, COUNT(*) AS lines, COUNT(*) FILTER (WHERE accepted) AS accepted_lines,
+       CAST(COALESCE(SUM(total_price) FILTER (WHERE accepted), 0) AS DECIMAL(38,2)) AS amount,
+       bool_and(accepted) AS completed,
+       COALESCE(list(error ORDER BY ts, request_id) FILTER (WHERE NOT accepted), []) AS errors
+FROM lines GROUP BY cart_id
+"""

@@ -30,6 +30,10 @@ CASES = [
     ("validate_requests", jobs.validate_requests, validation.VALIDATE_REQUESTS_SQL),
     ("validate_ledger_rows", jobs.validate_ledger_rows, validation.VALIDATE_LEDGER_ROWS_SQL),
     ("lookup_products", ledger.lookup_products, sales.LOOKUP_PRODUCTS_SQL),
+    ("record_sales", ledger.record_sales, sales.RECORD_SALES_SQL),
+    ("unmet_demand_by_product", ledger.unmet_demand_by_product, sales.UNMET_DEMAND_BY_PRODUCT_SQL),
+    ("append_sale_rows", ledger.append_sale_rows, sales.APPEND_SALE_ROWS_SQL),
+    ("checkout_carts", ledger.checkout_carts, sales.CHECKOUT_CARTS_SQL),
     ("merge_request_feeds", ledger.merge_request_feeds, feeds.MERGE_REQUEST_FEEDS_SQL),
     ("schedule_deliveries", ledger.schedule_deliveries, deliveries.SCHEDULE_DELIVERIES_SQL),
     ("request_restock", ledger.request_restock, deliveries.REQUEST_RESTOCK_SQL),
