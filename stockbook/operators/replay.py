@@ -283,3 +283,157 @@ def deliveries_after_replay(details: DataFrame, deliveries: DataFrame) -> DataFr
     )
     confirmed = details.where(c("reason") == "confirmed").select("delivery_id", "actor", F.lit(True).alias("accepted"))
     return confirmed_deliveries_snapshot(deliveries.unionByName(made), confirmed)
+
+
+# Every distinct command with its outcome: form rules, confirmations settled by
+# a first-row window per delivery, then a recursive walk over each known
+# product's requests in (ts, request_id) order.
+_REPLAY_WALK = """
+WITH RECURSIVE cmd AS (
+  SELECT DISTINCT * FROM (
+    SELECT request_id, 'sale' AS kind, ts, actor, product_id, CAST(NULL AS BIGINT) AS delivery_id, quantity,
+           CAST(NULL AS DECIMAL(12,2)) AS cost_price
+    FROM sale_requests
+    UNION ALL
+    SELECT request_id, kind, ts, actor, product_id, delivery_id, quantity, cost_price FROM delivery_requests
+    UNION ALL
+    SELECT request_id, 'confirm', ts, actor, CAST(NULL AS BIGINT), delivery_id, CAST(NULL AS BIGINT),
+           CAST(NULL AS DECIMAL(12,2))
+    FROM confirmations
+  )
+), c AS (
+  SELECT *,
+         CASE WHEN kind = 'sale' THEN CASE WHEN quantity IS NULL OR quantity < 1 THEN 'invalid_quantity' END
+              WHEN kind = 'confirm' THEN CASE WHEN delivery_id IS NULL THEN 'missing_field' END
+              WHEN kind IS NULL OR kind NOT IN ('receive', 'schedule') THEN 'invalid_kind'
+              WHEN quantity IS NULL OR quantity < 1 THEN 'invalid_quantity'
+              WHEN cost_price IS NULL OR cost_price < 0 THEN 'invalid_cost' END AS pre
+  FROM cmd
+), reg AS (
+  SELECT id AS delivery_id, product_id AS d_product, quantity AS d_qty, COALESCE(status = 'Scheduled', false) AS open0,
+         true AS stored, false AS sched, CAST(NULL AS TIMESTAMP) AS d_ts, CAST(NULL AS BIGINT) AS d_rid
+  FROM deliveries
+  UNION ALL
+  SELECT delivery_id, product_id, quantity, false, false, kind = 'schedule', ts, request_id
+  FROM c WHERE pre IS NULL AND kind IN ('receive', 'schedule')
+), conf AS (
+  SELECT c.request_id, c.ts, c.delivery_id, reg.d_product, reg.d_qty, reg.open0, reg.stored, reg.sched,
+         COALESCE(reg.d_ts < c.ts OR (reg.d_ts = c.ts AND reg.d_rid < c.request_id), false) AS before
+  FROM c LEFT JOIN reg USING (delivery_id)
+  WHERE c.kind = 'confirm' AND c.pre IS NULL
+), conf3 AS (
+  SELECT *, COALESCE(stored, false) OR before AS exists_now,
+         COALESCE(open0, false) OR (COALESCE(sched, false) AND before) AS eligible
+  FROM conf
+), conf4 AS (
+  SELECT *, eligible AND row_number() OVER (PARTITION BY delivery_id, eligible ORDER BY ts, request_id) = 1 AS won
+  FROM conf3
+), ev AS (
+  SELECT request_id, ts, product_id, quantity AS qty, cost_price,
+         CASE kind WHEN 'sale' THEN 'sale' WHEN 'receive' THEN 'add' ELSE 'keep' END AS op,
+         CASE kind WHEN 'receive' THEN 'received' WHEN 'schedule' THEN 'scheduled' END AS base
+  FROM c WHERE pre IS NULL AND kind IN ('sale', 'receive', 'schedule')
+  UNION ALL
+  SELECT request_id, ts, CASE WHEN exists_now THEN d_product END, CASE WHEN won THEN d_qty END, CAST(NULL AS DECIMAL(12,2)),
+         CASE WHEN won AND d_qty IS NULL THEN 'nullify' WHEN won THEN 'add' ELSE 'keep' END,
+         CASE WHEN won THEN 'confirmed' ELSE 'not_scheduled' END
+  FROM conf4
+), m AS MATERIALIZED (
+  SELECT ev.*, row_number() OVER (PARTITION BY ev.product_id ORDER BY ev.ts, ev.request_id) AS rn
+  FROM ev JOIN products p ON ev.product_id = p.id
+), w(product_id, rn, request_id, stock, priced, code) AS (
+  SELECT id, CAST(0 AS BIGINT), CAST(NULL AS BIGINT), quantity, price IS NOT NULL, CAST(NULL AS VARCHAR) FROM products
+  UNION ALL
+  SELECT w.product_id, m.rn, m.request_id,
+         CASE WHEN m.op = 'sale' THEN CASE WHEN w.stock IS NOT NULL AND w.priced AND w.stock >= m.qty
+                                           THEN w.stock - m.qty ELSE w.stock END
+              WHEN m.op = 'add' THEN w.stock + m.qty
+              WHEN m.op = 'nullify' THEN NULL
+              ELSE w.stock END,
+         w.priced,
+         CASE WHEN m.op <> 'sale' THEN m.base
+              WHEN w.stock IS NULL OR NOT w.priced THEN 'invalid_product'
+              WHEN w.stock >= m.qty THEN 'sold' ELSE 'insufficient_stock' END
+  FROM w JOIN m ON m.product_id = w.product_id AND m.rn = w.rn + 1
+), outcome AS (
+  SELECT c.request_id, c.kind, c.ts, c.actor, c.delivery_id,
+         CASE WHEN c.kind = 'confirm' THEN ev.product_id ELSE c.product_id END AS product_id,
+         COALESCE(c.pre, w.code, ev.base, 'not_found') AS reason,
+         CASE WHEN w.code IS NOT NULL AND w.code <> 'invalid_product' THEN w.stock END AS stock_after,
+         w.stock AS stock_seen, w.rn, ev.qty, ev.cost_price
+  FROM c LEFT JOIN ev USING (request_id) LEFT JOIN w ON w.request_id = c.request_id AND w.rn > 0
+)
+"""
+
+REPLAY_LEDGER_SQL = _REPLAY_WALK + """
+SELECT request_id, kind, product_id, reason IN ('sold', 'received', 'scheduled', 'confirmed') AS accepted,
+       reason, stock_after
+FROM outcome
+"""
+
+_CLOSING = """,
+per AS (
+  SELECT product_id, SUM(CASE WHEN reason = 'sold' THEN qty END) AS sold,
+         SUM(CASE WHEN reason IN ('received', 'confirmed') THEN qty END) AS recv, COUNT(*) AS n
+  FROM outcome WHERE rn IS NOT NULL GROUP BY product_id
+), lastrow AS (
+  SELECT product_id, stock_seen FROM (
+    SELECT product_id, stock_seen, row_number() OVER (PARTITION BY product_id ORDER BY rn DESC) AS k
+    FROM outcome WHERE rn IS NOT NULL
+  ) WHERE k = 1
+), closing AS (
+  SELECT p.id AS product_id, p.quantity AS opening_stock,
+         CAST(COALESCE(per.sold, 0) AS BIGINT) AS sold_units,
+         CAST(COALESCE(per.recv, 0) AS BIGINT) AS received_units,
+         CASE WHEN per.n IS NULL THEN p.quantity ELSE l.stock_seen END AS closing_stock, p.min_stock_level
+  FROM products p LEFT JOIN per ON per.product_id = p.id LEFT JOIN lastrow l ON l.product_id = p.id
+)
+"""
+
+CLOSING_STOCK_SQL = _REPLAY_WALK + _CLOSING + """
+SELECT product_id, opening_stock, sold_units, received_units, closing_stock,
+       COALESCE(closing_stock <= min_stock_level, false) AS low
+FROM closing
+"""
+
+LOW_STOCK_AFTER_REPLAY_SQL = _REPLAY_WALK + _CLOSING + """
+SELECT p.id, p.name, p.brand, c.closing_stock AS quantity, p.price, p.min_stock_level
+FROM products p JOIN closing c ON c.product_id = p.id
+WHERE c.closing_stock <= p.min_stock_level
+"""
+
+DAILY_CLOSING_STOCK_SQL = _REPLAY_WALK + """,
+days AS (
+  SELECT product_id, CAST(ts AS DATE) AS day, reason, qty, stock_seen,
+         row_number() OVER (PARTITION BY product_id, CAST(ts AS DATE) ORDER BY rn DESC) AS k
+  FROM outcome WHERE rn IS NOT NULL
+)
+SELECT product_id, day,
+       CAST(COALESCE(SUM(CASE WHEN reason = 'sold' THEN qty END), 0) AS BIGINT) AS sold_units,
+       CAST(COALESCE(SUM(CASE WHEN reason IN ('received', 'confirmed') THEN qty END), 0) AS BIGINT) AS received_units,
+       MAX(CASE WHEN k = 1 THEN stock_seen END) AS closing_stock
+FROM days GROUP BY product_id, day
+"""
+
+PROFIT_AND_LOSS_AFTER_REPLAY_SQL = _REPLAY_WALK + """,
+r AS (
+  SELECT (SELECT COALESCE(SUM(total_price), 0) FROM sale_records)
+         + (SELECT COALESCE(SUM(CAST(p.price * o.qty AS DECIMAL(18,2))), 0)
+            FROM outcome o JOIN products p ON o.product_id = p.id WHERE o.reason = 'sold') AS revenue,
+         (SELECT COALESCE(SUM(cost_price * quantity), 0) FROM deliveries)
+         + (SELECT COALESCE(SUM(CAST(cost_price * qty AS DECIMAL(18,2))), 0)
+            FROM outcome WHERE reason IN ('received', 'scheduled')) AS expenses
+)
+SELECT CAST(revenue AS DECIMAL(38,2)) AS revenue, CAST(expenses AS DECIMAL(38,2)) AS expenses,
+       CAST(revenue - expenses AS DECIMAL(38,2)) AS profit
+FROM r
+"""
+
+OPEN_DELIVERIES_AFTER_REPLAY_SQL = _REPLAY_WALK + """,
+taken AS (SELECT DISTINCT delivery_id FROM outcome WHERE reason = 'confirmed')
+SELECT id, product_id, quantity, delivery_date, attendee_name AS scheduler, cost_price
+FROM deliveries WHERE status = 'Scheduled' AND id NOT IN (SELECT delivery_id FROM taken)
+UNION ALL
+SELECT delivery_id, product_id, qty, ts, actor, cost_price
+FROM outcome WHERE reason = 'scheduled' AND delivery_id NOT IN (SELECT delivery_id FROM taken)
+"""

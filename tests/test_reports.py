@@ -2,7 +2,7 @@
 
 import pytest
 
-from stockbook.operators import deliveries, feeds, names, reports, sales, validation
+from stockbook.operators import deliveries, feeds, names, replay, reports, sales, validation
 from stockbook.plans import ledger
 from stockbook.plans import reports as jobs
 
@@ -34,6 +34,12 @@ CASES = [
     ("unmet_demand_by_product", ledger.unmet_demand_by_product, sales.UNMET_DEMAND_BY_PRODUCT_SQL),
     ("append_sale_rows", ledger.append_sale_rows, sales.APPEND_SALE_ROWS_SQL),
     ("checkout_carts", ledger.checkout_carts, sales.CHECKOUT_CARTS_SQL),
+    ("replay_ledger", ledger.replay_ledger, replay.REPLAY_LEDGER_SQL),
+    ("closing_stock", ledger.closing_stock, replay.CLOSING_STOCK_SQL),
+    ("low_stock_after_replay", ledger.low_stock_after_replay, replay.LOW_STOCK_AFTER_REPLAY_SQL),
+    ("daily_closing_stock", ledger.daily_closing_stock, replay.DAILY_CLOSING_STOCK_SQL),
+    ("profit_and_loss_after_replay", ledger.profit_and_loss_after_replay, replay.PROFIT_AND_LOSS_AFTER_REPLAY_SQL),
+    ("open_deliveries_after_replay", ledger.open_deliveries_after_replay, replay.OPEN_DELIVERIES_AFTER_REPLAY_SQL),
     ("merge_request_feeds", ledger.merge_request_feeds, feeds.MERGE_REQUEST_FEEDS_SQL),
     ("schedule_deliveries", ledger.schedule_deliveries, deliveries.SCHEDULE_DELIVERIES_SQL),
     ("request_restock", ledger.request_restock, deliveries.REQUEST_RESTOCK_SQL),
