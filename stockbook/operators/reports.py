@@ -348,3 +348,31 @@ FROM sale_records s JOIN products p ON s.product_id = p.id
 WHERE s.total_price IS NOT NULL AND s.quantity IS NOT NULL AND p.price IS NOT NULL
   AND s.total_price <> CAST(p.price * s.quantity AS DECIMAL(18,2))
 """
+
+
+LOAD_INVENTORY_SQL = """
+SELECT id, name, brand, quantity, price, min_stock_level FROM products
+"""
+
+DELIVERY_HISTORY_SQL = """
+SELECT d.id, d.delivery_date AS "Date", p.name AS "Product", p.brand AS "Brand", d.quantity AS "Qty",
+       d.cost_price AS "Unit Cost", CAST(d.cost_price * d.quantity AS DECIMAL(18,2)) AS "Total Cost",
+       d.status AS "Status", d.attendee_name AS "Handler"
+FROM deliveries d JOIN products p ON d.product_id = p.id
+"""
+
+STREAM_SALES_LOG_SQL = """
+SELECT s.id, s.sale_date, p.name, p.brand, s.quantity, s.total_price
+FROM sale_records s JOIN products p ON s.product_id = p.id
+"""
+
+PROFIT_STATEMENT_SQL = """
+WITH r AS (SELECT CAST(COALESCE(SUM(total_price), 0) AS DECIMAL(38,2)) AS revenue FROM sale_records),
+     e AS (SELECT CAST(COALESCE(SUM(cost_price * quantity), 0) AS DECIMAL(38,2)) AS expenses FROM deliveries),
+     t AS (SELECT revenue, expenses, revenue - expenses AS profit FROM r, e)
+SELECT '$' || format('{:,.2f}', CAST(revenue AS DOUBLE)) AS revenue_text,
+       '$' || format('{:,.2f}', CAST(expenses AS DOUBLE)) AS expenses_text,
+       '$' || format('{:,.2f}', CAST(profit AS DOUBLE)) AS profit_text,
+       profit >= 0 AS profitable
+FROM t
+"""

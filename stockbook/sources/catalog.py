@@ -101,3 +101,11 @@ def migrate_deliveries(deliveries: DataFrame, legacy: DataFrame | None = None) -
         merged = merged.unionByName(current(legacy))
     return merged
 
+
+
+MIGRATE_DELIVERIES_SQL = """
+SELECT id, product_id, quantity, delivery_date, attendee_name, status, cost_price FROM deliveries
+UNION ALL
+SELECT id, product_id, quantity, delivery_date, attendee_name, 'Received', CAST(0 AS DECIMAL(12,2))
+FROM legacy_deliveries
+"""

@@ -3,8 +3,9 @@
 import pytest
 
 from stockbook.operators import deliveries, feeds, names, replay, reports, sales, validation
-from stockbook.plans import ledger
+from stockbook.plans import ledger, maintenance
 from stockbook.plans import reports as jobs
+from stockbook.sources import catalog
 
 from .helpers import assert_same, rows_of_spark, rows_of_sql
 
@@ -34,6 +35,14 @@ CASES = [
     ("unmet_demand_by_product", ledger.unmet_demand_by_product, sales.UNMET_DEMAND_BY_PRODUCT_SQL),
     ("append_sale_rows", ledger.append_sale_rows, sales.APPEND_SALE_ROWS_SQL),
     ("checkout_carts", ledger.checkout_carts, sales.CHECKOUT_CARTS_SQL),
+    ("confirm_deliveries", ledger.confirm_deliveries, deliveries.CONFIRM_DELIVERIES_SQL),
+    ("confirmed_deliveries_snapshot", ledger.confirmed_deliveries_snapshot, deliveries.CONFIRMED_DELIVERIES_SNAPSHOT_SQL),
+    ("receive_stock", ledger.receive_stock, deliveries.RECEIVE_STOCK_SQL),
+    ("supplier_messages", ledger.supplier_messages, deliveries.SUPPLIER_MESSAGES_SQL),
+    ("migrate_deliveries", maintenance.migrate_deliveries, catalog.MIGRATE_DELIVERIES_SQL),
+    ("load_inventory", jobs.load_inventory, reports.LOAD_INVENTORY_SQL),
+    ("delivery_history", jobs.delivery_history, reports.DELIVERY_HISTORY_SQL),
+    ("profit_statement", jobs.profit_statement, reports.PROFIT_STATEMENT_SQL),
     ("replay_ledger", ledger.replay_ledger, replay.REPLAY_LEDGER_SQL),
     ("closing_stock", ledger.closing_stock, replay.CLOSING_STOCK_SQL),
     ("low_stock_after_replay", ledger.low_stock_after_replay, replay.LOW_STOCK_AFTER_REPLAY_SQL),
@@ -49,7 +58,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_expected_sql(spark, folder, name, job, sql):
     df = job(spark, folder)
-    assert_same(rows_of_spark(df), rows_of_sql(folder, sql, df.columns))
+    assert_same(rows_of_spark(df), rows_of_sql(folder, sql, [f'"{c}"' for c in df.columns]))
 
 
 def test_product_names_are_in_first_seen_order(spark, folder):
