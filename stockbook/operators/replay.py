@@ -288,16 +288,28 @@ def deliveries_after_replay(details: DataFrame, deliveries: DataFrame) -> DataFr
 # Every distinct command with its outcome: form rules, confirmations settled by
 # a first-row window per delivery, then a recursive walk over each known
 # product's requests in (ts, request_id) order.
-_REPLAY_WALK = """
+def _replay_walk(arrival: bool) -> str:
+    """The outcome CTE of a replay in (ts, request_id) order, or in arrival order."""
+    if arrival:
+        order = "ingested_at, ts, request_id"
+        before = (
+            "COALESCE(reg.d_ing < c.ingested_at OR (reg.d_ing = c.ingested_at AND (reg.d_ts < c.ts "
+            "OR (reg.d_ts = c.ts AND reg.d_rid < c.request_id))), false)"
+        )
+    else:
+        order = "ts, request_id"
+        before = "COALESCE(reg.d_ts < c.ts OR (reg.d_ts = c.ts AND reg.d_rid < c.request_id), false)"
+    ev_order = ", ".join(f"ev.{c.strip()}" for c in order.split(","))
+    return """
 WITH RECURSIVE cmd AS (
   SELECT DISTINCT * FROM (
-    SELECT request_id, 'sale' AS kind, ts, actor, product_id, CAST(NULL AS BIGINT) AS delivery_id, quantity,
+    SELECT request_id, 'sale' AS kind, ts, ingested_at, actor, product_id, CAST(NULL AS BIGINT) AS delivery_id, quantity,
            CAST(NULL AS DECIMAL(12,2)) AS cost_price
     FROM sale_requests
     UNION ALL
-    SELECT request_id, kind, ts, actor, product_id, delivery_id, quantity, cost_price FROM delivery_requests
+    SELECT request_id, kind, ts, ingested_at, actor, product_id, delivery_id, quantity, cost_price FROM delivery_requests
     UNION ALL
-    SELECT request_id, 'confirm', ts, actor, CAST(NULL AS BIGINT), delivery_id, CAST(NULL AS BIGINT),
+    SELECT request_id, 'confirm', ts, ingested_at, actor, CAST(NULL AS BIGINT), delivery_id, CAST(NULL AS BIGINT),
            CAST(NULL AS DECIMAL(12,2))
     FROM confirmations
   )
@@ -311,14 +323,14 @@ WITH RECURSIVE cmd AS (
   FROM cmd
 ), reg AS (
   SELECT id AS delivery_id, product_id AS d_product, quantity AS d_qty, COALESCE(status = 'Scheduled', false) AS open0,
-         true AS stored, false AS sched, CAST(NULL AS TIMESTAMP) AS d_ts, CAST(NULL AS BIGINT) AS d_rid
+         true AS stored, false AS sched, CAST(NULL AS TIMESTAMP) AS d_ing, CAST(NULL AS TIMESTAMP) AS d_ts, CAST(NULL AS BIGINT) AS d_rid
   FROM deliveries
   UNION ALL
-  SELECT delivery_id, product_id, quantity, false, false, kind = 'schedule', ts, request_id
+  SELECT delivery_id, product_id, quantity, false, false, kind = 'schedule', ingested_at, ts, request_id
   FROM c WHERE pre IS NULL AND kind IN ('receive', 'schedule')
 ), conf AS (
-  SELECT c.request_id, c.ts, c.delivery_id, reg.d_product, reg.d_qty, reg.open0, reg.stored, reg.sched,
-         COALESCE(reg.d_ts < c.ts OR (reg.d_ts = c.ts AND reg.d_rid < c.request_id), false) AS before
+  SELECT c.request_id, c.ts, c.ingested_at, c.delivery_id, reg.d_product, reg.d_qty, reg.open0, reg.stored, reg.sched,
+         {before} AS before
   FROM c LEFT JOIN reg USING (delivery_id)
   WHERE c.kind = 'confirm' AND c.pre IS NULL
 ), conf3 AS (
@@ -326,20 +338,20 @@ WITH RECURSIVE cmd AS (
          COALESCE(open0, false) OR (COALESCE(sched, false) AND before) AS eligible
   FROM conf
 ), conf4 AS (
-  SELECT *, eligible AND row_number() OVER (PARTITION BY delivery_id, eligible ORDER BY ts, request_id) = 1 AS won
+  SELECT *, eligible AND row_number() OVER (PARTITION BY delivery_id, eligible ORDER BY {order}) = 1 AS won
   FROM conf3
 ), ev AS (
-  SELECT request_id, ts, product_id, quantity AS qty, cost_price,
+  SELECT request_id, ts, ingested_at, product_id, quantity AS qty, cost_price,
          CASE kind WHEN 'sale' THEN 'sale' WHEN 'receive' THEN 'add' ELSE 'keep' END AS op,
          CASE kind WHEN 'receive' THEN 'received' WHEN 'schedule' THEN 'scheduled' END AS base
   FROM c WHERE pre IS NULL AND kind IN ('sale', 'receive', 'schedule')
   UNION ALL
-  SELECT request_id, ts, CASE WHEN exists_now THEN d_product END, CASE WHEN won THEN d_qty END, CAST(NULL AS DECIMAL(12,2)),
+  SELECT request_id, ts, ingested_at, CASE WHEN exists_now THEN d_product END, CASE WHEN won THEN d_qty END, CAST(NULL AS DECIMAL(12,2)),
          CASE WHEN won AND d_qty IS NULL THEN 'nullify' WHEN won THEN 'add' ELSE 'keep' END,
          CASE WHEN won THEN 'confirmed' ELSE 'not_scheduled' END
   FROM conf4
 ), m AS MATERIALIZED (
-  SELECT ev.*, row_number() OVER (PARTITION BY ev.product_id ORDER BY ev.ts, ev.request_id) AS rn
+  SELECT ev.*, row_number() OVER (PARTITION BY ev.product_id ORDER BY {ev_order}) AS rn
   FROM ev JOIN products p ON ev.product_id = p.id
 ), w(product_id, rn, request_id, stock, priced, code) AS (
   SELECT id, CAST(0 AS BIGINT), CAST(NULL AS BIGINT), quantity, price IS NOT NULL, CAST(NULL AS VARCHAR) FROM products
@@ -363,7 +375,10 @@ WITH RECURSIVE cmd AS (
          w.stock AS stock_seen, w.rn, ev.qty, ev.cost_price
   FROM c LEFT JOIN ev USING (request_id) LEFT JOIN w ON w.request_id = c.request_id AND w.rn > 0
 )
-"""
+""".replace("{order}", order).replace("{before}", before).replace("{ev_order}", ev_order)
+
+
+_REPLAY_WALK = _replay_walk(arrival=False)
 
 REPLAY_LEDGER_SQL = _REPLAY_WALK + """
 SELECT request_id, kind, product_id, reason IN ('sold', 'received', 'scheduled', 'confirmed') AS accepted,
@@ -437,3 +452,17 @@ UNION ALL
 SELECT delivery_id, product_id, qty, ts, actor, cost_price
 FROM outcome WHERE reason = 'scheduled' AND delivery_id NOT IN (SELECT delivery_id FROM taken)
 """
+
+
+STREAM_LEDGER_SQL = _replay_walk(arrival=True) + """
+SELECT o.request_id, o.kind, o.product_id, o.reason IN ('sold', 'received', 'scheduled', 'confirmed') AS accepted,
+       o.reason, o.stock_after, COALESCE(o.stock_after <= p.min_stock_level, false) AS low_stock
+FROM outcome o LEFT JOIN products p ON o.product_id = p.id
+"""
+
+STREAM_LOW_STOCK_ALERTS_SQL = _replay_walk(arrival=True) + """
+SELECT w1.request_id, w1.product_id, w1.stock AS stock_after, p.min_stock_level
+FROM w w1 JOIN w w0 ON w0.product_id = w1.product_id AND w0.rn = w1.rn - 1
+JOIN products p ON p.id = w1.product_id
+WHERE w1.rn > 0 AND w0.stock > p.min_stock_level AND w1.stock <= p.min_stock_level
+"""

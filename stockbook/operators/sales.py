@@ -158,9 +158,11 @@ def unmet_demand_by_product(sale_outcome: DataFrame, products: DataFrame) -> Dat
 
 # Every distinct sale request with its outcome: a recursive walk over each
 # product's valid requests in (ts, request_id) order, one step per request.
-_SALE_WALK = """
+def _sale_walk(order: str) -> str:
+    """The outcome CTE of sale admission with requests applied in ``order``."""
+    return """
 WITH RECURSIVE r AS (
-  SELECT DISTINCT request_id, ts, product_id, quantity FROM sale_requests
+  SELECT DISTINCT request_id, ts, ingested_at, product_id, quantity FROM sale_requests
 ), v AS (
   SELECT r.*, p.price,
          CASE WHEN r.quantity IS NULL OR r.quantity < 1 THEN 'invalid_quantity'
@@ -169,7 +171,7 @@ WITH RECURSIVE r AS (
   FROM r LEFT JOIN products p ON r.product_id = p.id
 ), m AS MATERIALIZED (
   SELECT request_id, product_id, quantity,
-         row_number() OVER (PARTITION BY product_id ORDER BY ts, request_id) AS rn
+         row_number() OVER (PARTITION BY product_id ORDER BY {order}) AS rn
   FROM v WHERE pre IS NULL
 ), w(product_id, rn, request_id, stock, ok) AS (
   SELECT id, CAST(0 AS BIGINT), CAST(NULL AS BIGINT), quantity, false
@@ -192,7 +194,10 @@ outcome AS (
          CASE WHEN w.ok THEN CAST(v.price * v.quantity AS DECIMAL(18,2)) END AS total_price
   FROM v LEFT JOIN w ON w.request_id = v.request_id AND w.rn > 0
 )
-"""
+""".replace("{order}", order)
+
+
+_SALE_WALK = _sale_walk("ts, request_id")
 
 RECORD_SALES_SQL = _SALE_WALK + """
 SELECT request_id, product_id, accepted, reason, message, stock_after, total_price FROM outcome
@@ -230,3 +235,18 @@ SELECT cart_id, COUNT(*) AS lines, COUNT(*) FILTER (WHERE accepted) AS accepted_
        COALESCE(list(error ORDER BY ts, request_id) FILTER (WHERE NOT accepted), []) AS errors
 FROM lines GROUP BY cart_id
 """
+
+STREAM_CHECKOUT_CARTS_SQL = _sale_walk("ingested_at, ts, request_id") + """,
+lines AS (
+  SELECT o.*, c.cart_id,
+         COALESCE(p.name, CAST(o.product_id AS VARCHAR), 'null') || ': ' || COALESCE(o.message, o.reason) AS error
+  FROM outcome o
+  JOIN (SELECT DISTINCT request_id, cart_id FROM sale_requests) c USING (request_id)
+  LEFT JOIN products p ON o.product_id = p.id
+)
+SELECT cart_id, COUNT(*) AS lines, COUNT(*) FILTER (WHERE accepted) AS accepted_lines,
+       CAST(COALESCE(SUM(total_price) FILTER (WHERE accepted), 0) AS DECIMAL(38,2)) AS amount,
+       bool_and(accepted) AS completed,
+       COALESCE(list(error ORDER BY ts, request_id) FILTER (WHERE NOT accepted), []) AS errors
+FROM lines GROUP BY cart_id
+"""
