@@ -154,3 +154,23 @@ WITH r AS (
 )
 SELECT * FROM f WHERE len(issues) > 0
 """
+
+
+# Unicode White_Space in RE2 terms: the ASCII controls \t-\r, NEL, and the separators (\p{Z}).
+VALIDATE_CATALOGUE_SQL = r"""
+WITH t AS (
+  SELECT *, regexp_replace(name, '^[\t\n\x0b\f\r\x{85}\p{Z}]+|[\t\n\x0b\f\r\x{85}\p{Z}]+$', '', 'g') AS trimmed
+  FROM products
+), n AS (SELECT name, COUNT(*) AS k FROM products GROUP BY name),
+f AS (
+  SELECT id, name, list_sort(list_filter([
+           CASE WHEN trimmed = '' THEN 'empty_name' END,
+           CASE WHEN trimmed <> '' AND trimmed <> name THEN 'padded_name' END,
+           CASE WHEN k > 1 THEN 'shared_name' END,
+           CASE WHEN quantity IS NULL THEN 'null_stock' END,
+           CASE WHEN price IS NULL THEN 'null_price' END,
+           CASE WHEN min_stock_level IS NULL THEN 'null_min_stock' END], lambda x: x IS NOT NULL)) AS issues
+  FROM t JOIN n USING (name)
+)
+SELECT id, name, issues FROM f WHERE len(issues) > 0
+"""

@@ -109,3 +109,15 @@ UNION ALL
 SELECT id, product_id, quantity, delivery_date, attendee_name, 'Received', CAST(0 AS DECIMAL(12,2))
 FROM legacy_deliveries
 """
+
+# The expected result on a folder whose three ledger tables are all present.
+CREATE_LEDGER_TABLES_SQL = """
+SELECT 'products' AS table_name, true AS existed, COUNT(*) AS row_count FROM products
+UNION ALL SELECT 'sales', true, COUNT(*) FROM sale_records
+UNION ALL SELECT 'deliveries', true, COUNT(*) FROM deliveries
+"""
+
+# The expected result on a catalogue that already has rows: unchanged.
+SEED_CATALOGUE_IF_EMPTY_SQL = """
+SELECT id, name, brand, quantity, price, min_stock_level FROM products
+"""

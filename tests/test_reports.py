@@ -40,6 +40,9 @@ CASES = [
     ("receive_stock", ledger.receive_stock, deliveries.RECEIVE_STOCK_SQL),
     ("supplier_messages", ledger.supplier_messages, deliveries.SUPPLIER_MESSAGES_SQL),
     ("migrate_deliveries", maintenance.migrate_deliveries, catalog.MIGRATE_DELIVERIES_SQL),
+    ("create_ledger_tables", maintenance.create_ledger_tables, catalog.CREATE_LEDGER_TABLES_SQL),
+    ("seed_catalogue_if_empty", maintenance.seed_catalogue_if_empty, catalog.SEED_CATALOGUE_IF_EMPTY_SQL),
+    ("validate_catalogue", jobs.validate_catalogue, validation.VALIDATE_CATALOGUE_SQL),
     ("load_inventory", jobs.load_inventory, reports.LOAD_INVENTORY_SQL),
     ("delivery_history", jobs.delivery_history, reports.DELIVERY_HISTORY_SQL),
     ("profit_statement", jobs.profit_statement, reports.PROFIT_STATEMENT_SQL),
