@@ -8,7 +8,6 @@ loudly instead of turning into NULLs downstream.
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 
@@ -53,17 +52,29 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     """Read a table as a file stream.
 
     ``data_dir/name.parquet`` may be one file (then the folder is watched for that
-    file name) or a folder that receives new part files over time.
+    file name) or a folder that receives new part files over time; which one it
+    is comes from Spark's own file listing, so any Hadoop file system works.
     """
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
+    if _is_single_file(spark, path, schemas.TABLES[name]):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
 
 
+def _is_single_file(spark: SparkSession, path: str, declared) -> bool:
+    """True when ``path`` is one Parquet file rather than a folder of part files."""
+    try:
+        files = spark.read.schema(declared).parquet(path).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
