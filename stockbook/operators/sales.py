@@ -118,24 +118,18 @@ def append_sale_rows(sold: DataFrame, sale_records: DataFrame) -> DataFrame:
 def checkout_carts(sale_outcome: DataFrame, products: DataFrame) -> DataFrame:
     """Per cart: lines, sold lines, amount, completed, and the failed lines' errors in order.
 
-    Only failed lines are joined to the catalogue for their label; a cart's
-    lines are few, so collecting its errors stays small.
+    One left join brings each line its product's name (the label of a failed
+    line), then one grouping per cart; a cart's lines are few, so collecting
+    its errors stays small.
     """
     names = products.select(F.col("id").alias("product_id"), F.col("name").alias("_name"))
-    failed = (
-        sale_outcome.where(~F.col("accepted"))
-        .join(names, "product_id", "left")
-        .select(
-            "request_id",
-            F.concat(
-                F.coalesce(F.col("_name"), F.col("product_id").cast("string"), F.lit("null")),
-                F.lit(": "),
-                F.coalesce(F.col("message"), F.col("reason")),
-            ).alias("_error"),
-        )
+    error = F.concat(
+        F.coalesce(F.col("_name"), F.col("product_id").cast("string"), F.lit("null")),
+        F.lit(": "),
+        F.coalesce(F.col("message"), F.col("reason")),
     )
-    lines = sale_outcome.join(failed, "request_id", "left")
-    error_item = F.when(~F.col("accepted"), F.struct("ts", "request_id", "_error"))
+    lines = sale_outcome.join(names, "product_id", "left")
+    error_item = F.when(~F.col("accepted"), F.struct("ts", "request_id", error.alias("_error")))
     return lines.groupBy("cart_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("accepted")).cast("bigint").alias("accepted_lines"),
