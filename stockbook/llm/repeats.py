@@ -194,7 +194,7 @@ def later_strings(symbols: np.ndarray, group: np.ndarray, owned: np.ndarray, age
 def settle_parts(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """Runs of strings, as ``doc_id, start, strings``, that first copies of segments share with older ones."""
 
-    def cut(batches):
+    def pieces_of(batches):
         for batch in batches:
             texts = batch.column("text").to_pylist()
             rows = [[(s["anchor"], s["start"], s["strings"], s["lead"], t[s["start"] : s["start"] + s["strings"] + LENGTH - 1]) for s in found] for t, found in zip(texts, batch.column("found").to_pylist())]
@@ -234,7 +234,7 @@ def settle_parts(docs: DataFrame, shared: DataFrame) -> DataFrame:
 
     places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings", "lead")).alias("found"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    pieces = texts.join(places, "doc_id").mapInArrow(cut, "doc_id long, anchor long, start int, strings int, lead int, bytes binary")
+    pieces = texts.join(places, "doc_id").mapInArrow(pieces_of, "doc_id long, anchor long, start int, strings int, lead int, bytes binary")
     return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc_id long, start int, strings int")
 
 
@@ -255,6 +255,15 @@ def merge(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[heads, 0], reach[np.append(heads[1:], len(spans)) - 1]], 1)
 
 
+def cut(data: bytes, found: pa.StructScalar) -> tuple[bytes, list[tuple[int, int]]]:
+    """The bytes outside the ranges found, and those ranges merged."""
+    if not found.is_valid:
+        return data, []
+    ranges = merge(np.stack([x.to_numpy() for x in found.values.flatten()], 1).astype(np.int64)).tolist()
+    edges = [0, *(x for r in ranges for x in r), len(data)]
+    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), ranges
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Each document without the bytes of any ``LENGTH``-byte string that also starts earlier.
 
@@ -264,27 +273,33 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Rows that repeat a ``doc_id`` count as one document and lose the same ranges.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    ranges = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches):
         for batch in batches:
-            kept, spans, sizes = [], [], []
-            for text, found in zip(batch.column("text"), batch.column("spans")):
-                data = text.as_py() or b""
-                ranges = np.empty((0, 2), np.int64)
-                if found.is_valid:
-                    fields = found.values.flatten()
-                    ranges = merge(np.stack([x.to_numpy() for x in fields], 1).astype(np.int64))
-                edges = [0, *ranges.ravel().tolist(), len(data)]
-                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                spans.append([{"start": a, "end": b} for a, b in ranges.tolist()])
-                sizes.append(len(data))
-            ranges = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()), "kept": pa.array(kept, pa.binary()), "spans": pa.array(spans, ranges)})
+            texts = [t or b"" for t in batch.column("text").to_pylist()]
+            kept, spans = zip(*map(cut, texts, batch.column("spans"))) if texts else ((), ())
+            spans = [[{"start": a, "end": b} for a, b in s] for s in spans]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_bytes": pa.array(map(len, texts), pa.int64()), "kept": pa.array(kept, pa.binary()), "spans": pa.array(spans, ranges)})
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     return texts.join(repeated_spans(docs), "doc_id", "left").mapInArrow(run, f"doc_id {kind}, n_bytes long, kept binary, spans array<struct<start:int,end:int>>")
 
 
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """All rows and columns of ``docs`` with repeated passages cut from ``text``; characters cut in half go too."""
+
+    def run(batches):
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            kept = [None if t is None else cut(t.encode(), s)[0].decode(errors="ignore") for t, s in zip(texts, batch.column("_spans"))]
+            rows = batch.drop_columns(["_spans"])
+            yield rows.set_column(rows.schema.get_field_index("text"), "text", pa.array(kept, pa.string()))
+
+    spans = repeated_spans(docs).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
+    return docs.join(spans, docs["doc_id"] == spans["_id"], "left").drop("_id").mapInArrow(run, docs.schema)
+
+
 def strip_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
