@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import components
@@ -197,10 +197,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     led = lists.filter("shingle IS NOT NULL").select("a", "b").distinct().withColumn("n", every)
     links = stored(similar_pairs(docs, stored(by_document(counted.unionByName(led)).distinct(), "shingle_pairs")), "similar_pairs")
     found = components(links)
-    more = stored(_apart(lists, groups, found), "shingle_rest")
-    if not more.isEmpty():
-        pairs = by_document(more.groupBy("a", "b").agg(F.sum("n").alias("n")).withColumn("n", every))
-        found = components(links.unionByName(similar_pairs(docs, stored(pairs, "shingle_pairs"))))
+    # Long lists gave pairs with one member only: try some others, then all that are still apart.
+    members = stored(_untied(lists, groups, found), "shingle_members")
+    if not members.isEmpty():
+        pairs = by_document(_some_apart(members).distinct().withColumn("n", every))
+        links = links.unionByName(stored(similar_pairs(docs, stored(pairs, "shingle_pairs")), "similar_pairs"))
+        members = stored(_untied(lists, groups, components(links)), "shingle_members")
+        links = links.unionByName(stored(_all_apart(docs, members), "similar_pairs"))
+        found = components(links)
     tied = groups.join(found, groups["doc"] == found["node"], "left").select("content", F.coalesce("component", "doc").alias("component_id"))
     return rows.join(tied, "content", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
@@ -209,15 +213,61 @@ def prefix_length_column(n):
     return n - F.floor((SIMILAR * n + 99) / 100) + 1
 
 
-def _apart(lists: DataFrame, groups: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of groups in the same long list that no link has tied together yet, with ``n`` of one each time."""
-    labels = groups.join(found, groups["doc"] == found["node"], "left").select(F.col("content").alias("group"), F.coalesce("component", "doc").alias("label"), "size")
+def _untied(lists: DataFrame, groups: DataFrame, found: DataFrame) -> DataFrame:
+    """``shingle, group, label, size, doc`` for the members of long lists that hold several components."""
+    labels = groups.join(found, groups["doc"] == found["node"], "left").select(F.col("content").alias("group"), F.coalesce("component", "doc").alias("label"), "size", "doc")
     members = lists.filter("shingle IS NOT NULL").select("shingle", F.explode(F.array("a", "b")).alias("group")).distinct().join(labels, "group")
     mixed = members.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("shingle")
-    members = stored(members.join(mixed, "shingle"), "shingle_members")
-    a, b = (members.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("group", "label", "size"))) for x in "ab")
-    close = (F.col("size_a") * 100 >= SIMILAR * F.col("size_b")) & (F.col("size_b") * 100 >= SIMILAR * F.col("size_a"))
-    return a.join(b, "shingle").filter((F.col("label_a") < F.col("label_b")) & close).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"), F.lit(1).alias("n"))
+    return members.join(mixed, "shingle")
+
+
+def _some_apart(members: DataFrame, tries: int = 4) -> DataFrame:
+    """Pairs of each member with the next few of its list in random order that belong to other components."""
+    order = Window.partitionBy("shingle").orderBy(F.xxhash64("group", "shingle"), "group")
+    following = F.array(*(F.lead(F.struct("group", "label"), k).over(order) for k in range(1, tries + 1)))
+    others = members.withColumn("_next", following).select("group", F.explode(F.filter("_next", lambda m: m["label"] != F.col("label"))).alias("_other"))
+    return others.select(F.least("group", "_other.group").alias("a"), F.greatest("group", "_other.group").alias("b"))
+
+
+def _all_apart(docs: DataFrame, members: DataFrame, block: int = 512) -> DataFrame:
+    """All similar pairs from different components, each found under its first common long list.
+
+    Pairs that share too few of their lists to be similar are not compared.
+    """
+    own = members.groupBy("group").agg(F.first("doc").alias("doc"), F.collect_set("shingle").alias("lists"))
+    own = stored(own, "shingle_members")
+    texts = stored(docs.join(own.select("doc"), F.col("doc_id") == F.col("doc")).select("doc", "text"), "shingle_texts")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(table: pa.Table) -> pa.Table:
+        now = table.column("shingle")[0].as_py()
+        doc, label, size = (table.column(c).to_numpy() for c in ("doc", "label", "size"))
+        lists = table.column("lists").combine_chunks()
+        names, at = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        counts = np.diff(lists.offsets.to_numpy())
+        held = np.zeros((len(doc), len(names)), np.float32)
+        held[np.repeat(np.arange(len(doc)), counts), at] = 1
+        earlier, beyond = held[:, names < now], size - prefix_length(size)
+        spare = prefix_length(size) - counts  # first elements that lie in no such list
+        sets = list(shingle_sets(table.column("text").combine_chunks()))
+        found = []
+        for start in range(0, len(doc), block):
+            i = slice(start, start + block)
+            needed = -(-SIMILAR * (size[i, None] + size) // (100 + SIMILAR)) - np.maximum(beyond[i, None], beyond)
+            alike = 100 * np.minimum(size[i, None], size) >= SIMILAR * np.maximum(size[i, None], size)
+            enough = held[i] @ held.T + np.minimum(spare[i, None], spare) >= needed
+            open_ = (label[i, None] < label) & alike & enough & (earlier[i] @ earlier.T == 0)
+            for a in np.flatnonzero(open_.any(1)):
+                others = np.flatnonzero(open_[a])
+                one, rest = sets[start + a], np.concatenate([sets[b] for b in others])
+                hits = one[np.minimum(np.searchsorted(one, rest), len(one) - 1)] == rest
+                both = np.add.reduceat(hits, np.cumsum([0, *size[others][:-1]]), dtype=np.int64)
+                same = others[both * 100 >= SIMILAR * (len(one) + size[others] - both)]
+                found += [(doc[start + a], doc[b]) for b in same]
+        return pa.table({"a": pa.array([min(x) for x in found], pa.int64()), "b": pa.array([max(x) for x in found], pa.int64())})
+
+    rows = members.select("shingle", "group", "label", "size").join(own, "group").join(texts, "doc")
+    return rows.groupBy("shingle").applyInArrow(run, "a long, b long").select(F.col("a").cast(kind), F.col("b").cast(kind))
 
 
 def link_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
