@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from ..sources.schemas import AMOUNT, TOTAL
 
 
+def line_product(price: Column, quantity: Column) -> Column:
+    """Unit price times quantity at full width, for sums; NULL if either side is NULL."""
+    return price * quantity.cast("decimal(20,0)")
+
+
 def line_amount(price: Column, quantity: Column) -> Column:
     """Unit price times quantity as DECIMAL(18,2); NULL if either side is NULL."""
-    return (price * quantity.cast("decimal(20,0)")).cast(AMOUNT)
+    return line_product(price, quantity).cast(AMOUNT)
 
 
 def total(expr: Column) -> Column:

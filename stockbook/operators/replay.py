@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.messages import ACCEPTED_REASONS
-from ..functions.money import line_amount, total
+from ..functions.money import line_product, total
 from ..sources.schemas import AMOUNT, MONEY, TOTAL
 from .deliveries import confirmed_deliveries_snapshot
 from .feeds import distinct_requests
@@ -236,11 +236,11 @@ def profit_and_loss_after_replay(details: DataFrame, sale_records: DataFrame, de
     none = F.lit(None).cast(TOTAL)
     parts = (
         sale_records.select(c("total_price").cast(TOTAL).alias("rev"), none.alias("exp"))
-        .unionByName(deliveries.select(none.alias("rev"), line_amount(c("cost_price"), c("quantity")).cast(TOTAL).alias("exp")))
+        .unionByName(deliveries.select(none.alias("rev"), line_product(c("cost_price"), c("quantity")).cast(TOTAL).alias("exp")))
         .unionByName(
             details.where(c("reason").isin("sold", "received", "scheduled")).select(
                 F.when(c("reason") == "sold", c("total_price")).cast(TOTAL).alias("rev"),
-                F.when(c("reason") != "sold", line_amount(c("cost_price"), c("quantity"))).cast(TOTAL).alias("exp"),
+                F.when(c("reason") != "sold", line_product(c("cost_price"), c("quantity"))).cast(TOTAL).alias("exp"),
             )
         )
     )

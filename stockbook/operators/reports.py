@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import line_amount, money_text, sum_or_null, total
+from ..functions.money import line_amount, line_product, money_text, sum_or_null, total
 from ..sources.schemas import TOTAL
 
 PRODUCT_COLUMNS = ["id", "name", "brand", "quantity", "price", "min_stock_level"]
@@ -108,7 +108,7 @@ def _revenue_rows(sales: DataFrame) -> DataFrame:
 def _expense_rows(deliveries: DataFrame) -> DataFrame:
     return deliveries.select(
         F.lit(None).cast(TOTAL).alias("revenue_part"),
-        line_amount(F.col("cost_price"), F.col("quantity")).alias("expense_part"),
+        line_product(F.col("cost_price"), F.col("quantity")).alias("expense_part"),
     )
 
 
@@ -124,7 +124,7 @@ SELECT CAST(COALESCE(SUM(total_price), 0) AS DECIMAL(38,2)) AS revenue FROM sale
 
 def total_expenses(deliveries: DataFrame) -> DataFrame:
     """Cost times quantity over every delivery, any status, any product; 0.00 when empty."""
-    return deliveries.agg(total(line_amount(F.col("cost_price"), F.col("quantity"))).alias("expenses"))
+    return deliveries.agg(total(line_product(F.col("cost_price"), F.col("quantity"))).alias("expenses"))
 
 
 TOTAL_EXPENSES_SQL = """
@@ -283,7 +283,7 @@ def expenses_by_status(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("status").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.sum("quantity").alias("units"),
-        total(line_amount(F.col("cost_price"), F.col("quantity"))).alias("expenses"),
+        total(line_product(F.col("cost_price"), F.col("quantity"))).alias("expenses"),
     )
 
 
@@ -302,7 +302,7 @@ def pending_deliveries_by_product(deliveries: DataFrame, products: DataFrame) ->
         .agg(
             F.count(F.lit(1)).alias("pending"),
             F.sum("quantity").alias("pending_units"),
-            total(line_amount(F.col("cost_price"), F.col("quantity"))).alias("committed_cost"),
+            total(line_product(F.col("cost_price"), F.col("quantity"))).alias("committed_cost"),
         )
     )
     catalogue = products.select(F.col("id").alias("product_id"), "name")

@@ -8,7 +8,7 @@ window would wrongly reject the later, smaller sale).
 Plan: the catalogue joins the event stream as one ``open`` row per product, so a
 single hash shuffle on ``product_id`` and a sort within partitions (external,
 spills to disk) bring every product's rows together in order, opening row
-first. ``mapInPandas`` then walks each partition's Arrow batches once, carrying
+first. ``mapInArrow`` then walks each partition's Arrow batches once, carrying
 only the current product's stock between batches, so memory stays at one batch
 however many requests a product has. Within a batch, each product's run of rows
 is first tried as one vectorised step: if stock never goes short over the run,
@@ -20,7 +20,7 @@ open row. Prices cross into Python as integer cents and never as decimals.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, LongType, StructField, StructType
@@ -106,17 +106,14 @@ def _walk_rows(st, i, end, ops, qtys, rids, codes, after, seen, units, keep):
 def _walk(batches):
     """Walk sorted rows; per product, vectorise each run where stock never goes short."""
     st = _Product()
-    for pdf in batches:
-        n = len(pdf)
-        pids = pdf["product_id"].to_numpy()
-        ops_np = pdf["op"].to_numpy()
-        qty_np = pdf["qty"].to_numpy()
-        rid_np = pdf["request_id"].to_numpy()
+    for batch in batches:
+        n = len(batch)
+        pids, ops_np, qty_np, rid_np = (batch.column(c).to_numpy() for c in ("product_id", "op", "qty", "request_id"))
         ops, qtys, rids = ops_np.tolist(), qty_np.tolist(), rid_np.tolist()
-        openings = pdf["opening"].tolist()
-        has_stock = pdf["has_stock"].tolist()
-        prices = pdf["price_cents"].tolist()
-        has_price = pdf["has_price"].tolist()
+        openings = batch.column("opening").to_pylist()
+        has_stock = batch.column("has_stock").to_pylist()
+        prices = batch.column("price_cents").to_pylist()
+        has_price = batch.column("has_price").to_pylist()
         codes = [0] * n
         after = [None] * n
         seen = [None] * n
@@ -162,12 +159,11 @@ def _walk(batches):
                     st.last_request = rids[b - 1]
                     continue
             _walk_rows(st, i, b, ops, qtys, rids, codes, after, seen, units, keep)
-        out = pdf.drop(columns=_DROPPED)
-        out["scan_code"] = pd.array(codes, dtype="int8")
-        out["stock_after"] = pd.array(after, dtype="Int64")
-        out["stock_seen"] = pd.array(seen, dtype="Int64")
-        out["unit_cents"] = pd.array(units, dtype="Int64")
-        yield out[pd.Series(keep, index=pdf.index)]
+        # The other columns pass through as they are, so 64-bit ids next to NULLs stay exact.
+        out = batch.drop_columns(_DROPPED)
+        for name, values, kind in (("scan_code", codes, pa.int8()), ("stock_after", after, pa.int64()), ("stock_seen", seen, pa.int64()), ("unit_cents", units, pa.int64())):
+            out = out.append_column(name, pa.array(values, kind))
+        yield out.filter(pa.array(keep, pa.bool_()))
 
 
 def opening_rows(products: DataFrame) -> DataFrame:
@@ -223,4 +219,4 @@ def scan_stock(events: DataFrame, products: DataFrame, order: list[str]) -> Data
         + [events.schema[c] for c in payload]
         + [StructField(n, t) for n, t in _RESULTS]
     )
-    return stream.mapInPandas(_walk, out_schema)
+    return stream.mapInArrow(_walk, out_schema)

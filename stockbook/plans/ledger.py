@@ -8,7 +8,7 @@ outcome rows, so the result a caller sees is exactly what was published.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import deliveries as dl
 from ..functions import rules
 from ..operators import feeds, replay, reports, sales
-from ..sources.tables import new_output_dir, read_table, run_once, work_root, write_table
+from ..sources.tables import input_digest, new_output_dir, read_table, run_once, table_path, work_root, write_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -184,19 +184,16 @@ def open_deliveries_after_replay(spark: SparkSession, data_dir: str) -> DataFram
 def apply_request_batch(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
     """The nightly ledger job: validate, de-duplicate, replay and publish new snapshots.
 
-    Output goes to ``<shared folder>/stockbook/batches/<batch>``, ``batch``
-    defaulting to a digest of the input tables' file lists (ledger folders only
-    ever gain new immutable files, so new input means a new batch): the
-    quarantined requests, the
-    outcomes, the products snapshot with closing stock, the new sales rows and
+    Output goes to ``<shared folder>/stockbook/batches/<batch>``; without a name
+    the batch is always computed afresh. It holds the quarantined requests, the outcomes, the products snapshot with closing stock, the new sales rows and
     the deliveries table with new and confirmed rows. All of it is committed
     together; a rerun after a stop returns the committed tables, or recomputes
-    them all from the same inputs, so nothing is applied twice.
+    them all from the same inputs, so nothing is applied twice. Rerunning a named
+    batch after its input files have changed is an error.
     """
     inputs = ["products", "deliveries", "sale_records", "sale_requests", "delivery_requests", "confirmations"]
-    if batch is None:
-        files = sorted(f for name in inputs for f in _t(spark, data_dir, name).inputFiles())
-        batch = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    digest = input_digest(spark, [table_path(data_dir, name) for name in inputs]) if batch else None
+    batch = batch or uuid.uuid4().hex
     root = f"{work_root(spark)}/stockbook/batches/{batch}"
 
     def build(folder: str) -> None:
@@ -215,5 +212,5 @@ def apply_request_batch(spark: SparkSession, data_dir: str, batch: str | None =
         write_table(sales.append_sale_rows(sold, _t(spark, data_dir, "sale_records")), f"{folder}/sales_appended")
         write_table(replay.deliveries_after_replay(details, deliveries), f"{folder}/deliveries")
 
-    folder = run_once(spark, root, build)
+    folder = run_once(spark, root, build, digest)
     return replay.replay_ledger(spark.read.parquet(f"{folder}/outcomes"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import names, reports, validation
-from ..sources.tables import read_table
+from ..sources import schemas
+from ..sources.tables import check_files, new_output_dir, read_table, table_path, write_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,7 +15,8 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue with its declared schema, exactly as stored."""
+    """The catalogue with its declared schema, exactly as stored; a file that departs from it is an error."""
+    check_files(spark, table_path(data_dir, "products"), schemas.TABLES["products"])
     return _t(spark, data_dir, "products")
 
 
@@ -104,16 +107,26 @@ def validate_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.validate_ledger_rows(
+    """Flagged ledger rows with their issues, as written to a quarantine table."""
+    flagged = validation.validate_ledger_rows(
         _t(spark, data_dir, "sale_records"), _t(spark, data_dir, "deliveries"), _t(spark, data_dir, "products")
     )
+    path = f"{new_output_dir(spark, 'validate_ledger_rows')}/quarantine"
+    write_table(flagged, path)
+    return spark.read.parquet(path)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.validate_requests(
+    """The first failing rule of each request; invalid requests also go to a quarantine table."""
+    checked = validation.validate_requests(
         _t(spark, data_dir, "sale_requests"),
         _t(spark, data_dir, "delivery_requests"),
         _t(spark, data_dir, "confirmations"),
         _t(spark, data_dir, "cart_lines"),
         _t(spark, data_dir, "restock_requests"),
     )
+    out = new_output_dir(spark, "validate_requests")
+    write_table(checked, f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    write_table(checked.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    return checked

@@ -11,8 +11,10 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import schemas
 
@@ -44,6 +46,24 @@ def read_path(spark: SparkSession, path: str, declared, strict: bool = True) ->
     return spark.read.schema(declared).parquet(path)
 
 
+def check_files(spark: SparkSession, path: str, declared) -> None:
+    """Check every file of a stored table, not just the one that Spark takes the schema from.
+
+    Merging all footers finds columns of another type. A file without a value in
+    some column may lack it, so only such files are opened one by one.
+    """
+    try:
+        check_schema(spark.read.option("mergeSchema", True).parquet(path).schema, declared, path)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatch(f"{path}: files differ in their column types") from error
+    filled = [F.count(F.col(f"`{name}`")).alias(name) for name in declared.names]
+    counts = spark.read.schema(declared).parquet(path).groupBy(F.col("_metadata.file_path").alias("_file")).agg(*filled)
+    for row in counts.where(" OR ".join(f"`{name}` = 0" for name in declared.names)).select("_file").toLocalIterator():
+        check_schema(spark.read.parquet(row["_file"]).schema, declared, row["_file"])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, strict: bool = True) -> DataFrame:
     return read_path(spark, table_path(data_dir, name), schemas.TABLES[name], strict)
 
@@ -56,7 +76,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     is comes from Spark's own file listing, so any Hadoop file system works.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    # By default a file that is a week older than the newest one seen is ignored for good.
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if _is_single_file(spark, path, schemas.TABLES[name]):
@@ -116,41 +137,55 @@ def publish(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> str
     return version
 
 
-def committed(spark: SparkSession, root: str) -> str | None:
-    """The attempt folder committed under ``root`` by ``run_once``, if any."""
+COMMIT = "attempt string, inputs string"
+
+
+def _commits(spark: SparkSession, root: str) -> list:
+    """Commit markers under ``root``; one that was not written to its end holds no row."""
     try:
-        row = spark.read.schema("attempt string").json(f"{root}/_COMMITTED").first()
+        return spark.read.schema(COMMIT).json(f"{root}/_COMMITTED-*").collect()
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
-            return None
+            return []
         raise
-    return row["attempt"] if row else None
 
 
-def run_once(spark: SparkSession, root: str, build) -> str:
+def committed(spark: SparkSession, root: str) -> str | None:
+    """The attempt folder committed under ``root`` by ``run_once``, if any."""
+    return min((row["attempt"] for row in _commits(spark, root)), default=None)
+
+
+def input_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the paths, sizes and modification times of all files of some tables."""
+    digest = None
+    for path in paths:
+        files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        digest = files if digest is None else digest.unionByName(files)
+    one = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")
+    row = digest.distinct().agg(F.count("*"), F.sum(one)).first()
+    return f"{row[0]}:{row[1]}"
+
+
+def run_once(spark: SparkSession, root: str, build, inputs: str | None = None) -> str:
     """Run ``build(folder)`` into a fresh attempt folder and commit it, unless ``root`` is committed.
 
-    ``build`` writes any number of tables under the folder it is given. The
-    ``_COMMITTED`` marker naming that folder is written last, so a run stopped
-    half-way commits nothing, and a rerun returns the committed folder instead
-    of applying anything twice. Returns the committed folder.
+    ``build`` writes any number of tables under the folder it is given. A marker
+    naming that folder is written last, under a name of its own, so a run stopped
+    at any moment commits nothing and blocks no later run, and a rerun returns
+    the committed folder instead of applying anything twice. Returns that folder.
+    If ``inputs`` differs from what the committed run was given, that is an error.
     """
-    done = committed(spark, root)
-    if done is None:
-        done = f"{root}/attempt={uuid.uuid4().hex}"
-        build(done)
-        spark.createDataFrame([(done,)], "attempt string").coalesce(1).write.mode("errorifexists").json(
-            f"{root}/_COMMITTED"
-        )
-    return done
+    for row in sorted(_commits(spark, root))[:1]:
+        if row["inputs"] != inputs:
+            raise ValueError(f"{root} was committed from other input files; give new input a new name")
+        return row["attempt"]
+    name = uuid.uuid4().hex
+    folder = f"{root}/attempt={name}"
+    build(folder)
+    spark.createDataFrame([(folder, inputs)], COMMIT).coalesce(1).write.mode("errorifexists").json(f"{root}/_COMMITTED-{name}")
+    return folder
 
 
 def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
     """Committed attempt folders of every root matching ``pattern`` (one small row each)."""
-    try:
-        rows = spark.read.schema("attempt string").json(f"{pattern}/_COMMITTED").collect()
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
-    return sorted(row["attempt"] for row in rows)
+    return sorted(row["attempt"] for row in _commits(spark, pattern))

@@ -30,7 +30,7 @@ def test_profit_and_loss_needs_no_join(spark, folder):
 def test_sale_scan_is_fed_by_one_shuffle(spark, folder):
     outcome = sales.sale_outcomes(read_table(spark, folder, "sale_requests"), read_table(spark, folder, "products"))
     plan = _plan(outcome)
-    scan_branch = plan[plan.index("MapInPandas"):]
+    scan_branch = plan[plan.index("MapInArrow"):]
     below_scan = scan_branch.split("\n")
     # Only the product-keyed repartition sits between the Parquet scans and the walk.
     shuffles = [line for line in below_scan if "Exchange" in line and "hashpartitioning(product_id" in line]

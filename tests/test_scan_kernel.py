@@ -1,6 +1,7 @@
 """Property test of the stock scan's per-partition walk, across arbitrary batch cuts."""
 
 import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -69,10 +70,11 @@ def partitions(draw):
 def test_walk_matches_plain_walk_across_batches(case):
     rows, cuts = case
     columns = ["product_id", "op", "qty", "request_id", "opening", "has_stock", "price_cents", "has_price"]
-    frame = pd.DataFrame(rows, columns=columns)
+    kinds = dict.fromkeys(columns, pa.int64()) | {"has_stock": pa.bool_(), "has_price": pa.bool_()}
+    frame = pa.RecordBatch.from_pylist([dict(zip(columns, r)) for r in rows], schema=pa.schema(list(kinds.items())))
     edges = [0, *cuts, len(rows)]
-    batches = [frame.iloc[a:b].reset_index(drop=True) for a, b in zip(edges[:-1], edges[1:]) if b > a]
-    got = pd.concat(list(scan._walk(iter(batches))) or [pd.DataFrame(columns=columns)], ignore_index=True)
+    batches = [frame.slice(a, b - a) for a, b in zip(edges[:-1], edges[1:]) if b > a]
+    got = pd.DataFrame([r for batch in scan._walk(iter(batches)) for r in batch.to_pylist()])
     want = plain_walk(rows)
     assert len(got) == len(want)
     for r in got.itertuples():
