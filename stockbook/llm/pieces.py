@@ -48,7 +48,13 @@ def _loaded(model_file: str) -> tuple[sentencepiece.SentencePieceProcessor, Chun
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     if crosses_words(model) or model.encode("a") == model.encode(" a"):
         raise ValueError(f"{model_file}: pieces cross words or spaces are dropped, so words cannot be encoded alone")
-    return model, ChunkTable(lambda words: model.encode([w[1:] for w in words], num_threads=1))
+    # The model adds the first space itself, but not to an empty text.
+    alone = [model.piece_to_id(MARK)]
+
+    def encode(words: list[str]) -> list[list[int]]:
+        return [ids or alone for ids in model.encode([w[1:] for w in words], num_threads=1)]
+
+    return model, ChunkTable(encode)
 
 
 def encode_documents(docs: DataFrame, model_file: str | None = None, decode: bool = False) -> DataFrame:
