@@ -195,7 +195,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     every = F.lit(1 << 40)
     counted = lists.filter("shingle IS NULL").groupBy("a", "b").agg(F.sum("n").alias("n"))
     led = lists.filter("shingle IS NOT NULL").select("a", "b").distinct().withColumn("n", every)
-    links = stored(similar_pairs(docs, stored(by_document(counted.unionByName(led)).distinct(), "shingle_pairs")), "similar_pairs")
+    pairs = stored(by_document(counted.unionByName(led)).distinct(), "shingle_pairs")
+    # Only these documents are compared from here on, so all texts move once.
+    long = lists.filter("shingle IS NOT NULL").select(F.explode(F.array("a", "b")).alias("content")).distinct()
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(groups.join(long, "content").select(F.col("doc").alias("doc_id")))
+    docs = stored(docs.join(stored(compared.distinct(), "shingle_compared"), "doc_id", "left_semi"), "shingle_texts")
+    links = stored(similar_pairs(docs, pairs), "similar_pairs")
     found = components(links)
     # Long lists gave pairs with one member only: try some others, then all that are still apart.
     members = stored(_untied(lists, groups, found), "shingle_members")
