@@ -21,7 +21,7 @@ from .tables import read_corpus_table, stored
 #: Similarity from which documents link, in hundredths.
 SIMILAR = 75
 #: Shingles in more than this share of documents come last; there are at most the mean set size over it.
-FREQUENT = 0.001
+FREQUENT = 0.0002
 #: Lists up to this length give all their pairs at once.
 SHORT = 64
 
