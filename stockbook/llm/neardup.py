@@ -20,38 +20,47 @@ from .tables import read_corpus_table, stored
 
 #: Similarity from which documents link, in hundredths.
 SIMILAR = 75
-#: Shingles in more than this share of documents come last; there are at most the mean set size over it.
-FREQUENT = 0.0002
+#: Shingles in more documents than this come last, most frequent at the very end.
+FREQUENT = 8
+#: At most this many shingles are told apart by their frequency; the limit above rises if more exceed it.
+MOST_FREQUENT = 1 << 21
 #: Lists up to this length give all their pairs at once.
 SHORT = 64
 
 
-def frequent_shingles(docs: DataFrame, share: float = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, ascending, and counts of shingles in at least ``share`` of all documents.
+def prefix_length(n):
+    """How many first elements of a set suffice to meet every similar set."""
+    return n - (SIMILAR * n + 99) // 100 + 1
+
+
+def frequent_shingles(docs: DataFrame, most: int = MOST_FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, ascending, and counts of the shingles in more than ``FREQUENT`` documents.
 
-    A shingle that frequent reaches the same share in some batch of rows, so only
-    those that do are counted over all documents.
+    Counted are those that can get into a prefix: the least hashes of each
+    document, and what repeats so often within a batch that it may displace them.
     """
 
     def run(batches):
         for batch in batches:
             sets = list(shingle_sets(batch.column("text")))
+            first = [s[: prefix_length(len(s)) * 5 // 4 + 1] for s in sets]
             found, counts = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
-            often = counts >= max(2, share * len(sets))
-            yield pa.RecordBatch.from_pydict({"shingle": found[often].view(np.int64), "n": counts[often]})
+            kept = counts > 2
+            kept[np.searchsorted(found, np.concatenate([*first, np.empty(0, np.uint64)]))] = True
+            yield pa.RecordBatch.from_pydict({"shingle": found[kept].view(np.int64), "n": counts[kept]})
 
     counts = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counts.filter(F.col("n") >= max(8, share * docs.count())).toArrow()
+    often = stored(counts.filter(F.col("n") > FREQUENT), "frequent_shingles")
+    # Steps of a quarter power of two: few enough to choose the limit here.
+    steps = often.groupBy(F.floor(4 * F.log2("n")).alias("step")).count().orderBy(F.desc("step")).collect()
+    total = np.cumsum([row["count"] for row in steps])
+    fit = [row["step"] for row, n in zip(steps, total) if n <= most]
+    rows = often.filter(F.floor(4 * F.log2("n")) >= min(fit, default=1 << 10)).toArrow()
     hashes, numbers = rows.column("shingle").to_numpy().view(np.uint64), rows.column("n").to_numpy()
     order = np.argsort(hashes)
     return hashes[order], numbers[order]
 
 
-def prefix_length(n):
-    """How many first elements of a set suffice to meet every similar set."""
-    return n - (SIMILAR * n + 99) // 100 + 1
-
-
 def with_prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``doc_id, n_shingles, content, prefix``: set size, a hash of the whole set and its first elements.
 

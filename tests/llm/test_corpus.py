@@ -232,3 +232,11 @@ def test_pipeline_keeps_the_columns_of_documents(spark):
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns and 0 < kept.count()
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_frequent_shingles_keep_to_their_bound(spark):
+    texts = ["one two three four five"] * 40 + ["six seven eight nine ten"] * 12 + ["eleven twelve thirteen fourteen fifteen"] * 3
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(neardup.frequent_shingles(docs)[1].tolist()) == [12, 40]
+    assert neardup.frequent_shingles(docs, most=1)[1].tolist() == [40]
+    assert neardup.frequent_shingles(docs, most=0)[1].tolist() == []
