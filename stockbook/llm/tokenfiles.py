@@ -2,86 +2,85 @@
 
 Documents lie in ascending order in sections of whole documents. A section's ids
 are cut into blocks that are coded independently and carry a checksum each. Two
-adaptive models guess the next id from the one or two before it; their mixed
-confidence and the section's id frequencies give each id its interval in a range
-coder. All blocks of a section advance together, one id at a time.
+adaptive models guess the next id from the one or two before it. How often guesses
+held at their two confidences, and the section's id frequencies, give each id its
+interval in a range coder. All blocks of a section advance together, one id at a time.
 """
 
 from __future__ import annotations
 
 import functools
 import os
-import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ..sources.tables import new_output_dir
-from .chunks import ChunkTable, slices
+from .spacedwords import WordTable
 from .tables import read_corpus_table
 
 TOKENIZER = "byte_bpe_50k.json"
 END = 2
 #: Ids in a block; ids after which a section ends with its document.
-BLOCK, SECTION = 1024, 1 << 21
+BLOCK, SECTION = 1024, 3 << 20
 #: Intervals: 12 bits for "as guessed or not", 16 bits for an id by frequency.
 CHANCE_BITS, ID_BITS = 12, 16
 TOTAL_BITS = CHANCE_BITS + ID_BITS
 LOWEST = np.uint64(1 << 31)
 #: Guesses that a block remembers by the last id and by the last two.
 SLOTS = (1 << 9, 1 << 10)
+#: Confidence after a guess held, by the one before; ends that a chance moves to after a miss and a hit.
+SURER = np.array([1, 2, 3, 3], np.int32)
+RATE_ENDS = np.array([16, (1 << CHANCE_BITS) - 16], np.int32)
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def spaced_words(text: str) -> list[str]:
-    """Cut a text before spaces where byte-level pre-tokenisation cuts too."""
-    if re.search(r"\s \s", text):
-        return re.split(r"(?<=\S)(?= )", text)
-    first, *rest = text.split(" ")
-    return [first, *(" " + w for w in rest)]
-
-
 @functools.cache
-def _table(tokenizer_file: str) -> ChunkTable:
+def _table(tokenizer_file: str) -> WordTable:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    return ChunkTable(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    return WordTable(Tokenizer.from_file(tokenizer_file))
 
 
 class Guesses:
-    """For each block in step: what followed the last one and the last two ids before, and how well that held."""
+    """For each block in step: what followed the last one and the last two ids before, and how well that held.
+
+    The first row of each array is about the last id, the second about the last two.
+    """
 
     def __init__(self, blocks: int):
-        self.rows = np.arange(blocks)
-        # Each entry is id * 4 + confidence; -1 is empty.
-        self.tables = [np.full(blocks * n, -1, np.int32) for n in SLOTS]
-        self.rates = [np.full(blocks * 5, 400, np.int32) for _ in SLOTS]
-        self.last = [np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)]
+        # Each entry is id * 4 + confidence; -4 is empty.
+        self.table = np.full(blocks * sum(SLOTS), -4, np.int32)
+        self.rows = np.stack([np.arange(blocks) * SLOTS[0], blocks * SLOTS[0] + np.arange(blocks) * SLOTS[1]])
+        # A chance for each pair of confidences.
+        self.rates = np.full(16 * blocks, 400, np.int32)
+        self.rate_rows = np.arange(blocks) * 16
+        self.last = np.zeros((2, blocks), np.int64)
 
     def next(self) -> tuple[np.ndarray, np.ndarray]:
-        """The guessed id of each block, and its chance out of 2**CHANCE_BITS."""
+        """The guessed id of each block, negative for none, and its chance out of 2**CHANCE_BITS."""
         one, two = self.last
-        self.at = [self.rows * n + ((h * 0x9E3779B1 >> 12) & (n - 1)) for n, h in zip(SLOTS, (one, one + two * 50_021))]
-        self.found = [t[a] for t, a in zip(self.tables, self.at)]
-        self.rated = [self.rows * 5 + np.where(f < 0, 4, f & 3) for f in self.found]
-        chance = (self.rates[0][self.rated[0]] + self.rates[1][self.rated[1]]) >> 1
-        self.guess = np.where(self.found[1] >= 0, self.found[1], self.found[0]) >> 2
-        return self.guess, np.clip(chance, 16, (1 << CHANCE_BITS) - 16)
-
-    def learn(self, ids: np.ndarray) -> None:
-        hit = (self.guess == ids).astype(np.int32) << CHANCE_BITS
-        for table, at, found, rates, rated in zip(self.tables, self.at, self.found, self.rates, self.rated):
-            table[at] = ids * 4 + np.where(found >> 2 == ids, np.minimum((found & 3) + 1, 3), 0)
-            rates[rated] += (hit - rates[rated]) >> 4
-        self.last = [ids, self.last[0]]
+        self.at = self.rows.copy()
+        self.at[0] += one & (SLOTS[0] - 1)
+        self.at[1] += (one * 0x2F1 + two) & (SLOTS[1] - 1)
+        self.found = self.table.take(self.at)
+        self.sure = self.found & 3
+        self.rated = self.rate_rows + (self.sure[0] * 4 + self.sure[1])
+        self.rate = self.rates.take(self.rated)
+        return np.where(self.found[1] >= 0, self.found[1], self.found[0]) >> 2, self.rate
+
+    def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
+        """Take in the ids that came and whether they were as guessed."""
+        self.table[self.at] = ids * 4 + SURER.take(self.sure) * (self.found >> 2 == ids)
+        self.rates[self.rated] = self.rate + ((RATE_ENDS.take(hit) - self.rate) >> 4)
+        self.last[1] = self.last[0]
+        self.last[0] = ids
 
 
 def id_shares(ids: np.ndarray) -> np.ndarray:
@@ -92,7 +91,7 @@ def id_shares(ids: np.ndarray) -> np.ndarray:
         raise ValueError("too many different ids for one section")
     shares = present + counts * ((1 << ID_BITS) - int(present.sum())) // max(len(ids), 1)
     shares[np.argmax(shares)] += (1 << ID_BITS) - shares.sum()
-    return shares.astype(np.int64)
+    return shares.astype(np.int32)
 
 
 def _in_step(n: int) -> np.ndarray:
@@ -103,26 +102,26 @@ def _in_step(n: int) -> np.ndarray:
 def encode_section(ids: np.ndarray) -> tuple[bytes, list[dict]]:
     """The section's id shares, and each block as ``n, crc32, coded``."""
     lengths, shares = _in_step(len(ids)), id_shares(ids)
-    below = np.concatenate([[0], np.cumsum(shares)])
+    below = np.concatenate([[0], np.cumsum(shares)]).astype(np.int32)
     # One column per block; the last is filled up with its last id.
-    grid = np.pad(ids.astype(np.int64), (0, len(lengths) * BLOCK - len(ids)), constant_values=int(ids[-1])).reshape(-1, BLOCK).T.copy()
-    low, size = np.empty(grid.shape, np.uint64), np.empty(grid.shape, np.uint64)
+    grid = np.pad(ids.astype(np.int32), (0, len(lengths) * BLOCK - len(ids)), constant_values=int(ids[-1])).reshape(-1, BLOCK).T.copy()
+    hits, chances = np.empty(grid.shape, bool), np.empty(grid.shape, np.int32)
     guesses = Guesses(len(lengths))
     for t, now in enumerate(grid):
-        guess, chance = guesses.next()
-        hit, rest = guess == now, (1 << CHANCE_BITS) - chance
-        low[t] = np.where(hit, 0, (chance << ID_BITS) + rest * below[now])
-        size[t] = np.where(hit, chance << ID_BITS, rest * shares[now])
-        guesses.learn(now)
+        guess, chances[t] = guesses.next()
+        hits[t] = guess == now
+        guesses.learn(now, hits[t])
     # The coder runs backwards so that reading runs forwards.
     state = np.full(len(lengths), LOWEST)
     words, written = np.zeros(grid.shape, np.uint32), np.zeros(grid.shape, bool)
     for t in range(BLOCK - 1, -1, -1):
-        full = state >= size[t] << np.uint64(63 - TOTAL_BITS)
+        now, hit, split, rest = grid[t], hits[t], chances[t] << ID_BITS, (1 << CHANCE_BITS) - chances[t]
+        low = np.where(hit, 0, split + rest * below.take(now)).astype(np.uint64)
+        size = np.where(hit, split, rest * shares.take(now)).astype(np.uint64)
+        full = state >= size << np.uint64(63 - TOTAL_BITS)
         words[t], written[t] = state & np.uint64(0xFFFFFFFF), full
-        state = np.where(full, state >> np.uint64(32), state)
-        most, rest = np.divmod(state, size[t])
-        state = (most << np.uint64(TOTAL_BITS)) + rest + low[t]
+        state >>= full.astype(np.uint64) << np.uint64(5)
+        state += state // size * (np.uint64(1 << TOTAL_BITS) - size) + low
     flat, ends = words.T[written.T].astype("<u4"), np.concatenate([[0], np.cumsum(written.sum(0))])
     raw = ids.astype("<u4")
     blocks = [
@@ -134,28 +133,29 @@ def encode_section(ids: np.ndarray) -> tuple[bytes, list[dict]]:
 
 def decode_section(shares: bytes, blocks: list[dict]) -> np.ndarray:
     """The ids of a section; raises ``ValueError`` where a block does not match its checksum."""
-    shares = np.frombuffer(zlib.decompress(shares), "<u4").astype(np.int64)
-    below = np.concatenate([[0], np.cumsum(shares)])
-    by_share = np.repeat(np.arange(len(shares)), shares)
+    shares = np.frombuffer(zlib.decompress(shares), "<u4").astype(np.int32)
+    below = np.concatenate([[0], np.cumsum(shares)]).astype(np.int32)
+    by_share = np.repeat(np.arange(len(shares), dtype=np.int32), shares)
     coded = [b["coded"] for b in blocks]
     state = np.array([int.from_bytes(c[:8], "little") for c in coded], np.uint64)
     words = np.frombuffer(b"".join(c[8:] for c in coded) + b"\0" * 4, "<u4").astype(np.uint64)
     at = np.cumsum([0, *(len(c) // 4 - 2 for c in coded[:-1])])
-    grid, guesses = np.empty((BLOCK, len(blocks)), np.int64), Guesses(len(blocks))
+    grid, guesses = np.empty((BLOCK, len(blocks)), np.int32), Guesses(len(blocks))
     for t in range(BLOCK):
         guess, chance = guesses.next()
-        value = (state & np.uint64((1 << TOTAL_BITS) - 1)).astype(np.int64)
+        value = (state & np.uint64((1 << TOTAL_BITS) - 1)).astype(np.int32)
         split, rest = chance << ID_BITS, (1 << CHANCE_BITS) - chance
-        hit = value < split
-        now = np.where(hit, guess, by_share[np.where(hit, 0, (value - split) // rest)])
-        low = np.where(hit, 0, split + rest * below[now])
-        size = np.where(hit, split, rest * shares[now])
-        state = size.astype(np.uint64) * (state >> np.uint64(TOTAL_BITS)) + (value - low).astype(np.uint64)
+        hit, beyond = value < split, np.maximum(value - split, 0)
+        # Unsigned division is the faster one.
+        now = np.where(hit, guess, by_share.take(beyond.view(np.uint32) // rest.view(np.uint32)))
+        into = np.where(hit, value, beyond - rest * below.take(now))
+        size = np.where(hit, split, rest * shares.take(now))
+        state = size.astype(np.uint64) * (state >> np.uint64(TOTAL_BITS)) + into.astype(np.uint64)
         short = state < LOWEST
         state = np.where(short, (state << np.uint64(32)) | words[np.minimum(at, len(words) - 1)], state)
         at = at + short
         grid[t] = now
-        guesses.learn(now)
+        guesses.learn(now, hit)
     lengths = [b["n"] for b in blocks]
     ids = grid.T.ravel()[: BLOCK * (len(blocks) - 1) + lengths[-1]].astype("<u4")
     for i, b in enumerate(blocks):
@@ -189,14 +189,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
 
     def run(batches):
         table, held, part, before = _table(tokenizer_file), [], 0, 0
-        for rows, texts in slices(batches, "text"):
+        for rows in batches:
+            if not len(rows):
+                continue
             part = rows.column("part")[0].as_py()
-            ids, lengths = table.join([spaced_words(t) if t else [] for t in texts])
-            ids = np.insert(ids, np.cumsum(lengths), end)
-            held.append((ids, lengths + 1, rows.column("doc_id").to_numpy()))
-            if (size := sum(len(h[0]) for h in held)) >= SECTION:
-                yield section(part, before, held)
-                held, before = [], before + size
+            for row, ids, lengths in table.encode(rows.column("text")):
+                held.append((np.insert(ids, np.cumsum(lengths), end), lengths + 1, rows.column("doc_id")[row : row + len(lengths)].to_numpy()))
+                if (size := sum(len(h[0]) for h in held)) >= SECTION:
+                    yield section(part, before, held)
+                    held, before = [], before + size
         if held:
             yield section(part, before, held)
 
