@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import deliveries as dl
 from ..functions import rules
 from ..operators import feeds, replay, reports, sales
-from ..sources.tables import input_digest, new_output_dir, read_table, run_once, table_path, work_root, write_table
+from ..sources.tables import input_digest, new_output_dir, read_table, run_job, run_once, table_path, work_root, write_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,17 +43,27 @@ def _sale_outcomes(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     return _stored(spark, sales.sale_outcomes(_t(spark, data_dir, "sale_requests"), products), f"{out}/sale_outcomes")
 
 
-def record_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admit or reject every sale request; write the products snapshot and the new sales rows."""
-    out = new_output_dir(spark, "record_sales")
-    products = _t(spark, data_dir, "products")
+def _sell(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Write the outcome of every sale request, the products snapshot and the new sales rows."""
     outcome = _sale_outcomes(spark, data_dir, out)
-    write_table(sales.closing_stock_after_sales(products, outcome), f"{out}/products")
+    write_table(sales.closing_stock_after_sales(_t(spark, data_dir, "products"), outcome), f"{out}/products")
     write_table(
         sales.append_sale_rows(outcome.where(F.col("accepted")), _t(spark, data_dir, "sale_records")),
         f"{out}/sales_appended",
     )
-    return sales.record_sales(outcome)
+    return outcome
+
+
+def record_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admit or reject every sale request; write the products snapshot and the new sales rows."""
+    out = run_job(spark, "record_sales", lambda folder: _sell(spark, data_dir, folder))
+    return sales.record_sales(spark.read.parquet(f"{out}/sale_outcomes"))
+
+
+def sales_ledger(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """The stored sales ledger and the rows that a run of a sales job appended to it."""
+    stored = _t(spark, data_dir, "sale_records")
+    return stored.unionByName(spark.read.parquet(f"{run}/sales_appended").select(stored.columns))
 
 
 def append_sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,16 +76,12 @@ def append_sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkout_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check out every cart; failed lines are written out for retry."""
-    out = new_output_dir(spark, "checkout_carts")
-    products = _t(spark, data_dir, "products")
-    outcome = _sale_outcomes(spark, data_dir, out)
-    write_table(sales.closing_stock_after_sales(products, outcome), f"{out}/products")
-    write_table(
-        sales.append_sale_rows(outcome.where(F.col("accepted")), _t(spark, data_dir, "sale_records")),
-        f"{out}/sales_appended",
-    )
-    write_table(outcome.where(~F.col("accepted")), f"{out}/failed_lines")
-    return sales.checkout_carts(outcome, products)
+
+    def build(folder: str) -> None:
+        write_table(_sell(spark, data_dir, folder).where(~F.col("accepted")), f"{folder}/failed_lines")
+
+    out = run_job(spark, "checkout_carts", build)
+    return sales.checkout_carts(spark.read.parquet(f"{out}/sale_outcomes"), _t(spark, data_dir, "products"))
 
 
 def unmet_demand_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +92,15 @@ def unmet_demand_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receive_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply direct receipts; write the products snapshot, the new delivery rows and the rejects."""
-    out = new_output_dir(spark, "receive_stock")
-    requests = _t(spark, data_dir, "delivery_requests")
-    products, received = dl.receive_stock(requests, _t(spark, data_dir, "products"))
-    write_table(received, f"{out}/deliveries_appended")
-    write_table(dl.invalid_delivery_requests(requests), f"{out}/rejected_requests")
-    return _stored(spark, products, f"{out}/products")
+
+    def build(folder: str) -> None:
+        requests = _t(spark, data_dir, "delivery_requests")
+        products, received = dl.receive_stock(requests, _t(spark, data_dir, "products"))
+        write_table(received, f"{folder}/deliveries_appended")
+        write_table(dl.invalid_delivery_requests(requests), f"{folder}/rejected_requests")
+        write_table(products, f"{folder}/products")
+
+    return spark.read.parquet(f"{run_job(spark, 'receive_stock', build)}/products")
 
 
 def schedule_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,13 +115,15 @@ def _confirmations(spark: SparkSession, data_dir: str, out: str, order) -> DataF
 
 def confirm_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirm stored scheduled deliveries; write the merged deliveries and the products snapshot."""
-    out = new_output_dir(spark, "confirm_deliveries")
-    decided = _confirmations(spark, data_dir, out, sales.REQUEST_ORDER)
-    deliveries = _t(spark, data_dir, "deliveries")
-    write_table(dl.confirmed_deliveries_snapshot(deliveries, decided), f"{out}/deliveries")
-    added = decided.where(F.col("accepted")).select("product_id", F.col("quantity_added").alias("quantity"))
-    write_table(dl.add_stock(_t(spark, data_dir, "products"), added), f"{out}/products")
-    return decided.drop("actor", *sales.REQUEST_ORDER[:-1])
+
+    def build(folder: str) -> None:
+        decided = _confirmations(spark, data_dir, folder, sales.REQUEST_ORDER)
+        write_table(dl.confirmed_deliveries_snapshot(_t(spark, data_dir, "deliveries"), decided), f"{folder}/deliveries")
+        added = decided.where(F.col("accepted")).select("product_id", F.col("quantity_added").alias("quantity"))
+        write_table(dl.add_stock(_t(spark, data_dir, "products"), added), f"{folder}/products")
+
+    out = run_job(spark, "confirm_deliveries", build)
+    return spark.read.parquet(f"{out}/confirmations").drop("actor", *sales.REQUEST_ORDER[:-1])
 
 
 def confirmed_deliveries_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +143,8 @@ def _restock(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
 
 def request_restock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate restock forms, schedule accepted ones and write their messages to the outbox."""
-    return dl.request_restock(_restock(spark, data_dir, new_output_dir(spark, "request_restock")))
+    out = run_job(spark, "request_restock", lambda folder: _restock(spark, data_dir, folder))
+    return dl.request_restock(spark.read.parquet(f"{out}/restock_outcomes"))
 
 
 def supplier_messages(spark: SparkSession, data_dir: str) -> DataFrame:

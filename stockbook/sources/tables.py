@@ -137,6 +137,18 @@ def publish(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> str
     return version
 
 
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest complete version that ``publish`` wrote under ``root``, if any."""
+    try:
+        manifests = spark.read.schema("table string").json(f"{root.rstrip('/')}/v=*/_MANIFEST")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    newest = manifests.agg(F.max("_metadata.file_path")).first()[0]
+    return newest and newest.partition("/_MANIFEST")[0]
+
+
 COMMIT = "attempt string, inputs string"
 
 
@@ -189,3 +201,19 @@ def run_once(spark: SparkSession, root: str, build, inputs: str | None = None) -
 def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
     """Committed attempt folders of every root matching ``pattern`` (one small row each)."""
     return sorted(row["attempt"] for row in _commits(spark, pattern))
+
+
+def run_job(spark: SparkSession, job: str, build) -> str:
+    """Run ``build(folder)`` as a new run of ``job`` and commit all its tables together; returns their folder."""
+    return run_once(spark, new_output_dir(spark, job), build)
+
+
+def latest_run(spark: SparkSession, job: str) -> str | None:
+    """The folder with the tables of the last committed run of ``job``, if any."""
+    try:
+        markers = spark.read.schema(COMMIT).json(f"{work_root(spark)}/stockbook/{job}/*/_COMMITTED-*")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return markers.agg(F.max_by("attempt", "_metadata.file_modification_time")).first()[0]
