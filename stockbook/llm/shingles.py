@@ -55,8 +55,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """A hash for each word of the texts, and the number of words in each text."""
     inside = np.concatenate([[False], ~BLANK[data], [False]])
     edges = inside[1:] != inside[:-1]
-    # A text may end without a blank: cut there too.
-    joins = offsets[1:-1]
+    # A text may end without a blank: cut there too, and once only where empty texts follow.
+    joins = np.unique(offsets[1:-1])
     joins = joins[(joins > 0) & (joins < len(data))]
     joins = joins[inside[joins] & inside[joins + 1]]
     at = np.flatnonzero(edges)

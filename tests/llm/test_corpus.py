@@ -5,11 +5,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stockbook.llm import chat, fingerprints, mixing, neardup, pieces, quality, repeats, tokenfiles, topk, toxicity
 from stockbook.llm.components import components
+from stockbook.llm.shingles import shingle_sets
 from stockbook.sources.tables import new_output_dir
 
 ROWS = "doc_id long, text string, source string, n_tokens int, score string"
@@ -147,6 +149,13 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, short, empty):
     assert neardup.near_duplicates(empty).count() == 0
 
 
+def test_empty_texts_add_no_words_to_the_next():
+    texts = ["a b c", None, "one two three", "", "", "one two three", "one two three four five"]
+    sets = [s.tolist() for s in shingle_sets(pa.array(texts))]
+    assert [len(s) for s in sets] == [1, 0, 1, 0, 0, 1, 1]
+    assert sets[2] == sets[5]
+
+
 def test_components_follow_long_paths(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (7, 7)], "a long, b long")
     got = {r["node"]: r["component"] for r in components(links).collect()}
