@@ -243,6 +243,27 @@ def test_pipeline_keeps_the_columns_of_documents(spark):
     assert corpus_pipeline.run(spark, folder).count() > 0
 
 
+def test_pipeline_with_repeated_and_missing_ids(spark):
+    import corpus_pipeline
+
+    rng = random.Random(6)
+    texts = [words(rng, 40) for _ in range(60)]
+    rows = [(None if i % 5 == 0 else i, t, "ab"[i % 2], len(t)) for i, t in enumerate(texts)]
+    # Two texts share an id; other rows are there four times, one of them without text.
+    rows += [(1, words(rng, 40), "a", 9), *rows[1:9] * 3, *[(99, None, "a", 0)] * 4]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.distinct().collect()))
+    cut = corpus_pipeline.cut_repeats(spark, docs, "").collect()
+    assert len(cut) == len(rows) and sum(r["text"] in texts for r in cut) == 60
+    for given in (docs, kept):
+        size = {s: 40 * given.filter(F.col("source") == s).filter("text IS NOT NULL").count() for s in "ab"}
+        mixed = corpus_pipeline.mix(spark, given, "").collect()
+        for source, target in plain_targets(size).items():
+            assert abs(40 * sum(r["source"] == source and r["text"] is not None for r in mixed) - target) <= 40
+        assert any(r["doc_id"] is None for r in mixed)
+
+
 def test_frequent_shingles_keep_to_their_bound(spark):
     texts = ["one two three four five"] * 40 + ["six seven eight nine ten"] * 12 + ["eleven twelve thirteen fourteen fifteen"] * 3
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
