@@ -6,7 +6,8 @@ equal places, so texts are cut into segments of strings with a common anchor, an
 only segments with equal anchors can share a string. Copies of a whole segment
 are settled by its hash. The others are put in suffix order column by column:
 each round inserts one symbol of every segment before its suffix and updates the
-order and the common prefixes of neighbours, reading both front to back.
+order and the common prefixes of neighbours, reading both front to back. An
+anchor with too many segments for one task has its strings settled by hash.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from .tables import read_corpus_table, stored
 LENGTH, ANCHOR = 100, 24
 CHOICES = LENGTH - ANCHOR + 1
 VALUES = mix(np.arange(1001, 1257, dtype=np.uint64))
-#: Segments put in order together, if their anchors allow.
+#: Segments put in order together; those of an anchor with more are settled by hashes of their strings.
 TOGETHER = 1 << 15
 
 
@@ -191,10 +192,10 @@ def later_strings(symbols: np.ndarray, group: np.ndarray, owned: np.ndarray, age
     return later
 
 
-def settle_parts(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """Runs of strings, as ``doc_id, start, strings``, that first copies of segments share with older ones."""
+def segment_bytes(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """The segments ``shared`` with their ``bytes``."""
 
-    def pieces_of(batches):
+    def run(batches):
         for batch in batches:
             texts = batch.column("text").to_pylist()
             rows = [[(s["anchor"], s["start"], s["strings"], s["lead"], t[s["start"] : s["start"] + s["strings"] + LENGTH - 1]) for s in found] for t, found in zip(texts, batch.column("found").to_pylist())]
@@ -203,6 +204,40 @@ def settle_parts(docs: DataFrame, shared: DataFrame) -> DataFrame:
             kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *map(pa.array, flat, kinds)], ["doc_id", "anchor", "start", "strings", "lead", "bytes"])
 
+    places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings", "lead")).alias("found"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    return texts.join(places, "doc_id").mapInArrow(run, "doc_id long, anchor long, start int, strings int, lead int, bytes binary")
+
+
+def settle_crowded(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """What ``settle_parts`` gives, by a hash of each string, so that no task needs all segments of an anchor."""
+
+    def run(batches):
+        for batch in batches:
+            doc, start, strings = (batch.column(c).to_numpy() for c in ("doc_id", "start", "strings"))
+            for row, data, offsets in text_slices(batch.column("bytes")):
+                rows = slice(row, row + len(offsets) - 1)
+                count = strings[rows].astype(np.int64)
+                within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                at = np.repeat(offsets[:-1], count) + within
+                total = np.concatenate([[np.uint64(0)], np.cumsum(VALUES[data] * powers(BASE, len(data))[: len(data)], dtype=np.uint64)])
+                hashes = mix((total[at + LENGTH] - total[at]) * powers(BASE_INVERSE, len(data))[at])
+                begin = np.repeat(start[rows], count)
+                yield pa.RecordBatch.from_pydict({"string": hashes.view(np.int64), "doc_id": np.repeat(doc[rows], count), "at": (begin + within).astype(np.int32), "start": begin})
+
+    strings = segment_bytes(docs, shared).mapInArrow(run, "string long, doc_id long, at int, start int")
+    firsts = strings.groupBy("string").agg(F.min(F.struct("doc_id", "at", "start")).alias("first")).select("first.*")
+    # Keyed by segment, not by string: a string in many documents would meet in one task.
+    firsts = firsts.groupBy("doc_id", "start").agg(F.array_sort(F.collect_list("at")).alias("firsts"))
+    edges = F.concat(F.array(F.col("start") - 1), F.coalesce("firsts", F.array().cast("array<int>")), F.array(F.col("start") + F.col("strings")))
+    gaps = F.transform("edges", lambda a, i: F.struct((a + 1).alias("start"), (F.get("edges", i + 1) - a - 1).alias("strings")))
+    runs = shared.select("doc_id", "start", "strings").join(firsts, ["doc_id", "start"], "left").select("doc_id", edges.alias("edges"))
+    return runs.select("doc_id", F.explode(F.filter(gaps, lambda g: g["strings"] > 0)).alias("run")).select("doc_id", "run.*")
+
+
+def settle_parts(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Runs of strings, as ``doc_id, start, strings``, that first copies of segments share with older ones."""
+
     def compare(table: pa.Table):
         anchor, doc, start, strings, lead = (table.column(c).to_numpy() for c in ("anchor", "doc_id", "start", "strings", "lead"))
         symbols = np.full((len(anchor), CHOICES - 1 + LENGTH), 256, np.int16)
@@ -232,16 +267,20 @@ def settle_parts(docs: DataFrame, shared: DataFrame) -> DataFrame:
         if sum(map(len, wait)):
             yield compare(pa.Table.from_batches(wait))
 
-    places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings", "lead")).alias("found"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    pieces = texts.join(places, "doc_id").mapInArrow(pieces_of, "doc_id long, anchor long, start int, strings int, lead int, bytes binary")
-    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc_id long, start int, strings int")
+    return segment_bytes(docs, shared).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc_id long, start int, strings int")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, spans``: unmerged ``start, end`` byte ranges that repeat earlier text, for documents that have any."""
     settled = stored(settle_copies(text_segments(docs)), "segments")
-    parts = settle_parts(docs, settled.filter("anchor IS NOT NULL"))
+    shared = settled.filter("anchor IS NOT NULL")
+    crowded = stored(shared.groupBy("anchor").count().filter(F.col("count") > TOGETHER).select("anchor"), "crowded_anchors")
+    if crowded.isEmpty():
+        parts = settle_parts(docs, shared)
+    else:
+        # At most one anchor for every TOGETHER segments, so few enough to broadcast.
+        few, many = (shared.join(F.broadcast(crowded), "anchor", how) for how in ("left_anti", "left_semi"))
+        parts = settle_parts(docs, few).unionByName(settle_crowded(docs, many))
     spans = settled.filter("anchor IS NULL").select("doc_id", "start", "strings").unionByName(parts)
     end = (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("end")
     return stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", end)).alias("spans")), "repeated_spans")

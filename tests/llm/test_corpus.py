@@ -125,6 +125,26 @@ def test_repeated_bytes_are_removed(docs, empty):
     assert repeats.without_repeats(docs).columns == docs.columns
 
 
+def test_a_passage_in_many_documents_is_not_one_tasks_work(spark, monkeypatch):
+    rng = random.Random(8)
+    passage = words(rng, 60)
+    texts = [words(rng, 30) + passage + words(rng, 10) * (i % 2) for i in range(60)] + [passage[:150] * 2, None]
+    given, settle = [], repeats.settle_parts
+    monkeypatch.setattr(repeats, "TOGETHER", 20)
+    monkeypatch.setattr(repeats, "settle_parts", lambda docs, shared: given.append(shared) or settle(docs, shared))
+    got = by_id(repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [r for r in given[0].groupBy("anchor").count().collect() if r["count"] > 20] == []
+    seen = set()
+    for i, text in enumerate(texts):
+        data = (text or "").encode()
+        gone = np.zeros(len(data), bool)
+        for s in range(len(data) - 99):
+            if data[s : s + 100] in seen:
+                gone[s : s + 100] = True
+            seen.add(data[s : s + 100])
+        assert got[i]["kept"] == bytes(np.frombuffer(data, np.uint8)[~gone]), i
+
+
 @pytest.mark.parametrize("short", [2, 64])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, short, empty):
     monkeypatch.setattr(neardup, "SHORT", short)
