@@ -26,6 +26,8 @@ FREQUENT = 8
 MOST_FREQUENT = 1 << 21
 #: Lists up to this length give all their pairs at once.
 SHORT = 64
+#: Members of a long list in one block; a task compares two blocks, each of at most three times as many.
+BLOCK = 512
 
 
 def prefix_length(n):
@@ -217,7 +219,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs = by_document(_some_apart(members).distinct().withColumn("n", every))
         links = links.unionByName(stored(similar_pairs(docs, stored(pairs, "shingle_pairs")), "similar_pairs"))
         members = stored(_untied(lists, groups, components(links)), "shingle_members")
-        links = links.unionByName(stored(_all_apart(docs, members), "similar_pairs"))
+        own = stored(members.groupBy("group").agg(*(F.first(c).alias(c) for c in ("doc", "label", "size")), F.collect_set("shingle").alias("lists")), "shingle_members")
+        links = links.unionByName(stored(similar_pairs(docs, stored(_short_and_long(counted, own), "shingle_pairs")), "similar_pairs"))
+        links = links.unionByName(stored(_all_apart(docs, own), "similar_pairs"))
         found = components(links)
     tied = groups.join(found, groups["doc"] == found["node"], "left").select("content", F.coalesce("component", "doc").alias("component_id"))
     return rows.join(tied, "content", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -243,45 +247,100 @@ def _some_apart(members: DataFrame, tries: int = 4) -> DataFrame:
     return others.select(F.least("group", "_other.group").alias("a"), F.greatest("group", "_other.group").alias("b"))
 
 
-def _all_apart(docs: DataFrame, members: DataFrame, block: int = 512) -> DataFrame:
-    """All similar pairs from different components, each found under its first common long list.
+def _short_and_long(counted: DataFrame, own: DataFrame) -> DataFrame:
+    """Document pairs from different components that share elements in short lists and, with those in long ones, enough to be similar."""
+    a, b = (own.select(F.col("group").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("doc", "label", "size", "lists"))) for x in "ab")
+    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    needed = F.ceil(SIMILAR * (small + large) / (100 + SIMILAR)) - (large - prefix_length_column(large))
+    shared = F.col("n") + F.size(F.array_intersect("lists_a", "lists_b"))
+    # Pairs with enough in short lists alone have been compared.
+    open_ = (F.col("label_a") != F.col("label_b")) & (100 * small >= SIMILAR * large) & (F.col("n") < needed) & (shared >= needed)
+    return counted.join(a, "a").join(b, "b").filter(open_).select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"))
 
-    Pairs that share too few of their lists to be similar are not compared.
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Each member of a long list once for every pair of blocks to compare it in, with its own ``block`` and the pair, ``low, high``.
+
+    Members have ``long``, how many such lists they are in. Pairs that share
+    nothing else must share enough of those. Members are counted by size and
+    ``long``, in steps; steps without partners are left out, the others dealt to blocks.
     """
-    own = members.groupBy("group").agg(F.first("doc").alias("doc"), F.collect_set("shingle").alias("lists"))
-    own = stored(own, "shingle_members")
-    texts = stored(docs.join(own.select("doc"), F.col("doc_id") == F.col("doc")).select("doc", "text"), "shingle_texts")
+    most = BLOCK
+
+    def plan(table: pa.Table) -> pa.Table:
+        low, high, long, count = (table.column(c).to_numpy() for c in ("least", "greatest", "long", "count"))
+        beyond = high - prefix_length(high)
+
+        def partners(i: int) -> np.ndarray:
+            needed = -(-SIMILAR * (low[i] + low) // (100 + SIMILAR)) - np.maximum(beyond[i], beyond)
+            return (100 * high >= SIMILAR * low[i]) & (100 * high[i] >= SIMILAR * low) & (np.minimum(long[i], long) >= needed)
+
+        kept = np.array([partners(i).any() for i in range(len(low))])
+        # Neighbours in size share blocks; a step with more members than a block has several.
+        before = np.cumsum(np.where(kept, count, 0)) - np.where(kept, count, 0)
+        first, parts = before // most, -(-count // most)
+        with_ = []
+        for i in np.flatnonzero(kept):
+            found = np.flatnonzero(partners(i) & kept)
+            with_.append(np.unique(np.concatenate([np.arange(first[j], first[j] + parts[j]) for j in found])))
+        chosen = table.select(["shingle", "size_step", "long_step"]).filter(pa.array(kept))
+        return chosen.append_column("first", pa.array(first[kept])).append_column("parts", pa.array(parts[kept])).append_column("partners", pa.array(with_, pa.list_(pa.int64())))
+
+    # Steps are single sizes for small sets and about 2% wide for large ones.
+    steps = (F.floor(64 * F.log2("size")).alias("size_step"), F.floor(4 * F.log2("long")).alias("long_step"))
+    columns, members = members.columns, members.select("*", *steps)
+    kinds = members.groupBy("shingle", "size_step", "long_step").agg(F.min("size").alias("least"), F.max("size").alias("greatest"), F.max("long").alias("long"), F.count("*").alias("count"))
+    kinds = kinds.groupBy("shingle").applyInArrow(lambda t: plan(t.sort_by([("size_step", "ascending"), ("long_step", "ascending")])), "shingle long, size_step long, long_step long, first long, parts long, partners array<long>")
+    placed = members.join(stored(kinds, "shingle_blocks"), ["shingle", "size_step", "long_step"])
+    placed = placed.select(*columns, (F.col("first") + F.pmod(F.xxhash64("group"), "parts")).alias("block"), F.explode("partners").alias("_other"))
+    return placed.select(*columns, "block", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"))
+
+
+def _all_apart(docs: DataFrame, own: DataFrame) -> DataFrame:
+    """All similar pairs from different components that share first elements in long lists only, each found under its first common one.
+
+    Pairs that share too few of these lists to be similar are not compared.
+    """
+    texts = docs.select(F.col("doc_id").alias("doc"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    def shared(lists: np.ndarray, rows: np.ndarray, n: int, low: int, high: int) -> np.ndarray:
+        """How many of the lists from ``low`` to ``high`` each two of ``n`` members share."""
+        both = np.zeros((n, n), np.float32)
+        for start in range(low, high, 4096):
+            inside = (lists >= start) & (lists < min(high, start + 4096))
+            held = np.zeros((n, min(high, start + 4096) - start), np.float32)
+            held[rows[inside], lists[inside] - start] = 1
+            both += held @ held.T
+        return both
+
     def run(table: pa.Table) -> pa.Table:
-        now = table.column("shingle")[0].as_py()
-        doc, label, size = (table.column(c).to_numpy() for c in ("doc", "label", "size"))
+        now, low, high = (table.column(c)[0].as_py() for c in ("shingle", "low", "high"))
+        doc, label, size, block = (table.column(c).to_numpy() for c in ("doc", "label", "size", "block"))
         lists = table.column("lists").combine_chunks()
         names, at = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        counts = np.diff(lists.offsets.to_numpy())
-        held = np.zeros((len(doc), len(names)), np.float32)
-        held[np.repeat(np.arange(len(doc)), counts), at] = 1
-        earlier, beyond = held[:, names < now], size - prefix_length(size)
-        spare = prefix_length(size) - counts  # first elements that lie in no such list
-        sets = list(shingle_sets(table.column("text").combine_chunks()))
+        rows, here = np.repeat(np.arange(len(doc)), np.diff(lists.offsets.to_numpy())), int(np.searchsorted(names, now))
+        earlier, beyond = shared(at, rows, len(doc), 0, here), size - prefix_length(size)
+        needed = -(-SIMILAR * (size[:, None] + size) // (100 + SIMILAR)) - np.maximum(beyond[:, None], beyond)
+        alike = 100 * np.minimum(size[:, None], size) >= SIMILAR * np.maximum(size[:, None], size)
+        open_ = (label[:, None] < label) & alike & (earlier == 0) & (shared(at, rows, len(doc), here, len(names)) >= needed)
+        if low != high:
+            open_ &= block[:, None] != block
         found = []
-        for start in range(0, len(doc), block):
-            i = slice(start, start + block)
-            needed = -(-SIMILAR * (size[i, None] + size) // (100 + SIMILAR)) - np.maximum(beyond[i, None], beyond)
-            alike = 100 * np.minimum(size[i, None], size) >= SIMILAR * np.maximum(size[i, None], size)
-            enough = held[i] @ held.T + np.minimum(spare[i, None], spare) >= needed
-            open_ = (label[i, None] < label) & alike & enough & (earlier[i] @ earlier.T == 0)
+        if open_.any():
+            sets = list(shingle_sets(table.column("text").combine_chunks()))
             for a in np.flatnonzero(open_.any(1)):
                 others = np.flatnonzero(open_[a])
-                one, rest = sets[start + a], np.concatenate([sets[b] for b in others])
+                one, rest = sets[a], np.concatenate([sets[b] for b in others])
                 hits = one[np.minimum(np.searchsorted(one, rest), len(one) - 1)] == rest
                 both = np.add.reduceat(hits, np.cumsum([0, *size[others][:-1]]), dtype=np.int64)
                 same = others[both * 100 >= SIMILAR * (len(one) + size[others] - both)]
-                found += [(doc[start + a], doc[b]) for b in same]
+                found += [(doc[a], doc[b]) for b in same]
         return pa.table({"a": pa.array([min(x) for x in found], pa.int64()), "b": pa.array([max(x) for x in found], pa.int64())})
 
-    rows = members.select("shingle", "group", "label", "size").join(own, "group").join(texts, "doc")
-    return rows.groupBy("shingle").applyInArrow(run, "a long, b long").select(F.col("a").cast(kind), F.col("b").cast(kind))
+    members = own.select("*", F.explode("lists").alias("shingle"), F.size("lists").alias("long"))
+    rows = _blocks(members).join(texts, "doc")
+    return rows.groupBy("shingle", "low", "high").applyInArrow(run, "a long, b long").select(F.col("a").cast(kind), F.col("b").cast(kind))
 
 
 def link_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

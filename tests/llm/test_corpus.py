@@ -176,6 +176,31 @@ def test_empty_texts_add_no_words_to_the_next():
     assert sets[2] == sets[5]
 
 
+def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 8)
+    row = "shingle long, group long, size long, long long"
+    # 121 shingles each, of which similar pairs share 14 first ones: 6 are too few.
+    assert neardup._blocks(spark.createDataFrame([(1, i, 121, 6) for i in range(300)], row)).count() == 0
+    placed = neardup._blocks(spark.createDataFrame([(1, i, 121 + i % 3, 20) for i in range(300)], row)).collect()
+    tasks = {}
+    for r in placed:
+        tasks.setdefault((r["low"], r["high"]), {})[r["group"]] = r["block"]
+    assert max(map(len, tasks.values())) < 100
+    met = {(a, b) for (low, high), t in tasks.items() for a in t for b in t if a < b and (low == high or t[a] != t[b])}
+    assert len(met) == 300 * 299 // 2
+
+
+def test_near_copies_among_pages_with_a_common_part(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "SHORT", 4)
+    monkeypatch.setattr(neardup, "BLOCK", 8)
+    common = " ".join(f"c{i}" for i in range(100))
+    pages = [common + "".join(f" p{i}x{j}" for j in range(25)) for i in range(80)]
+    # The last ten repeat all but the last few words of earlier pages.
+    pages += [p.rsplit(" ", 6)[0] + f" q{i} r{i}" for i, p in enumerate(pages[:10])]
+    got = by_id(neardup.near_duplicates(spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")))
+    assert [got[i]["component_id"] for i in range(90)] == [*range(80), *range(10)]
+
+
 def test_components_follow_long_paths(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (7, 7)], "a long, b long")
     got = {r["node"]: r["component"] for r in components(links).collect()}
