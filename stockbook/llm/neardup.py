@@ -123,6 +123,8 @@ def shared_lists(prefixes: DataFrame) -> DataFrame:
     names = ("shingle", "a", "b", "n")
 
     def emit(shingles: np.ndarray, groups: np.ndarray):
+        if not len(shingles):
+            return
         keep = np.concatenate([[True], (shingles[1:] != shingles[:-1]) | (groups[1:] != groups[:-1])])
         shingles, groups = shingles[keep], groups[keep]
         starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))

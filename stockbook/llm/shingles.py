@@ -13,7 +13,6 @@ WIDTH = 5
 SLICE_BYTES = 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-MASK = (1 << 64) - 1
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -39,6 +38,18 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return _powers(base, 1 << max(18, n.bit_length()))[: n + 1]
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A hash for each run of bytes, given by ascending starts and ends.
+
+    Every byte is hashed together with its place in the run, so that no pattern of
+    few different bytes can cancel out.
+    """
+    cuts = np.concatenate([[0], starts, [len(data)]])
+    places = np.arange(len(data)) - np.repeat(cuts[:-1], np.diff(cuts))
+    total = np.concatenate([[np.uint64(0)], np.cumsum(mix(values[data] + places.astype(np.uint64) * BASE), dtype=np.uint64)])
+    return mix(total[ends] - total[starts])
+
+
 def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of texts as first row, UTF-8 bytes and offsets within them; null texts are empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -61,9 +72,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     joins = joins[inside[joins] & inside[joins + 1]]
     at = np.flatnonzero(edges)
     starts, ends = (np.sort(np.concatenate([x, joins]), kind="stable") if len(joins) else x for x in (at[::2], at[1::2]))
-    total = np.concatenate([[np.uint64(0)], np.cumsum(VALUES[data] * powers(BASE, len(data))[: len(data)], dtype=np.uint64)])
-    hashes = mix((total[ends] - total[starts]) * powers(BASE_INVERSE, len(data))[starts])
-    return hashes, np.diff(np.searchsorted(starts, offsets))
+    return run_hashes(data, starts, ends, VALUES), np.diff(np.searchsorted(starts, offsets))
 
 
 def distinct(values: np.ndarray) -> np.ndarray:

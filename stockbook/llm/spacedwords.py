@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from .shingles import BASE, BASE_INVERSE, mix, powers, text_slices
+from .shingles import mix, run_hashes, text_slices
 
 #: Distinct words a table holds before it starts afresh; bounds a worker's memory to about 100 MB.
 MAX_WORDS = 1 << 20
@@ -109,8 +109,7 @@ class WordTable:
                 continue
             starts = word_starts(data, offsets, self.marks)
             ends = np.append(starts[1:], len(data))
-            total = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data))[: len(data)], dtype=np.uint64)])
-            words = mix((total[ends] - total[starts]) * powers(BASE_INVERSE, len(data))[starts])
+            words = run_hashes(data, starts, ends, BYTE_VALUES)
             if len(self.hashes) > self.max_words:
                 self.clear()
             words, first, which = np.unique(words, return_index=True, return_inverse=True)
