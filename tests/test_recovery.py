@@ -31,14 +31,15 @@ def test_a_half_written_marker_blocks_nothing(spark):
 def test_a_named_batch_refuses_changed_input(spark):
     source = tempfile.mkdtemp(prefix="batch-")
     for name in ("products", "deliveries", "sale_records", "sale_requests", "delivery_requests", "confirmations"):
-        shutil.copy2(f"{data_dir('sf0.001')}/{name}.parquet", source)
+        # Contents only: the source may be read-only.
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", f"{source}/{name}.parquet")
     name = os.path.basename(source)
     count = ledger.apply_request_batch(spark, source, batch=name).count()
     assert ledger.apply_request_batch(spark, source, batch=name).count() == count
     fewer = tempfile.mkdtemp(prefix="feed-")
     spark.read.parquet(f"{source}/sale_requests.parquet").limit(5).coalesce(1).write.mode("append").parquet(fewer)
     part = next(f for f in os.listdir(fewer) if f.endswith(".parquet"))
-    shutil.copy(f"{fewer}/{part}", f"{source}/sale_requests.parquet")
+    shutil.copyfile(f"{fewer}/{part}", f"{source}/sale_requests.parquet")
     spark.catalog.refreshByPath(f"{source}/sale_requests.parquet")
     with pytest.raises(ValueError, match="other input files"):
         ledger.apply_request_batch(spark, source, batch=name)
