@@ -24,7 +24,10 @@ START = "start"
 
 @dataclass(frozen=True)
 class Template:
-    """How turns are written and which role may follow which."""
+    """How turns are written and which role may follow which.
+
+    The opening mark needs signs on both sides of the role, by which it is found again.
+    """
 
     opening: str = "### {role}: "
     closing: str = "</turn>\n"
@@ -41,9 +44,14 @@ class Template:
         }
     )
 
+    def __post_init__(self):
+        if not all(self.opening.partition("{role}")):
+            raise ValueError(f"the opening mark {self.opening!r} needs signs before and after the role")
+
     def quote(self, text: str) -> str:
-        """Escape the escape sign and the first sign of each mark; the colon ends a role."""
-        return re.sub(f"([{re.escape(self.escape + self.opening[0] + self.closing[0] + ':')}])", lambda m: self.escape + m[1], text)
+        """Escape the escape sign and the first sign of each mark and of what follows a role."""
+        after = self.opening.partition("{role}")[2]
+        return re.sub(f"([{re.escape(self.escape + self.opening[0] + self.closing[0] + after[0])}])", lambda m: self.escape + m[1], text)
 
     def unquote(self, text: str) -> str:
         return re.sub(re.escape(self.escape) + "(.)", r"\1", text, flags=re.S)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .shingles import BASE, BASE_INVERSE, mix, powers, text_slices
-from .tables import read_corpus_table, stored
+from .tables import read_corpus_table, spare, stored
 
 #: Bytes of a repeated string and of an anchor; anchors that one string can choose from.
 LENGTH, ANCHOR = 100, 24
@@ -271,7 +271,11 @@ def settle_parts(docs: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, spans``: unmerged ``start, end`` byte ranges that repeat earlier text, for documents that have any."""
+    """``doc_id, spans``: unmerged ``start, end`` byte ranges that repeat earlier text, for documents that have any.
+
+    Rows without a ``doc_id`` have no place in the order: nothing in them counts as repeated or as said before.
+    """
+    docs = docs.filter("doc_id IS NOT NULL")
     settled = stored(settle_copies(text_segments(docs)), "segments")
     shared = settled.filter("anchor IS NOT NULL")
     crowded = stored(shared.groupBy("anchor").count().filter(F.col("count") > TOGETHER).select("anchor"), "crowded_anchors")
@@ -309,7 +313,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Earlier means a smaller ``doc_id``, or the same one and a smaller start.
     Returns ``doc_id, n_bytes, kept, spans`` with the UTF-8 bytes left, which may
     end within a character, and the removed ranges, merged. Null texts are empty.
-    Rows that repeat a ``doc_id`` count as one document and lose the same ranges.
+    Rows that repeat a ``doc_id`` count as one document and lose the same ranges;
+    rows without one are kept whole.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     ranges = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -326,17 +331,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """All rows and columns of ``docs`` with repeated passages cut from ``text``; characters cut in half go too."""
+    """All rows and columns of ``docs`` with repeated passages cut from ``text``; characters cut in half go too.
+
+    Rows without a ``doc_id`` are kept whole.
+    """
+    own, found = spare(docs, "_id"), spare(docs, "_spans")
 
     def run(batches):
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            kept = [None if t is None else cut(t.encode(), s)[0].decode(errors="ignore") for t, s in zip(texts, batch.column("_spans"))]
-            rows = batch.drop_columns(["_spans"])
+            kept = [None if t is None else cut(t.encode(), s)[0].decode(errors="ignore") for t, s in zip(texts, batch.column(found))]
+            rows = batch.drop_columns([found])
             yield rows.set_column(rows.schema.get_field_index("text"), "text", pa.array(kept, pa.string()))
 
-    spans = repeated_spans(docs).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    return docs.join(spans, docs["doc_id"] == spans["_id"], "left").drop("_id").mapInArrow(run, docs.schema)
+    spans = repeated_spans(docs).select(F.col("doc_id").alias(own), F.col("spans").alias(found))
+    return docs.join(spans, docs["doc_id"] == spans[own], "left").drop(own).mapInArrow(run, docs.schema)
 
 
 def strip_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spare(df: DataFrame, name: str) -> str:
+    """``name``, or with underscores before it if columns of ``df`` have it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 

@@ -27,9 +27,8 @@ TOKENIZER = "byte_bpe_50k.json"
 END = 2
 #: Ids in a block; ids after which a section ends with its document.
 BLOCK, SECTION = 1024, 3 << 20
-#: Intervals: 12 bits for "as guessed or not", 16 bits for an id by frequency.
-CHANCE_BITS, ID_BITS = 12, 16
-TOTAL_BITS = CHANCE_BITS + ID_BITS
+#: Intervals: 12 bits for "as guessed or not", and for an id by frequency 16 bits, or up to 18 in a section with more different ids.
+CHANCE_BITS, ID_BITS, MOST_ID_BITS = 12, 16, 18
 LOWEST = np.uint64(1 << 31)
 #: Guesses that a block remembers by the last id and by the last two.
 SLOTS = (1 << 9, 1 << 10)
@@ -84,13 +83,13 @@ class Guesses:
 
 
 def id_shares(ids: np.ndarray) -> np.ndarray:
-    """Shares of 2**ID_BITS by id, at least one for each id that occurs."""
+    """Shares by id that add up to a power of two, at least one for each id that occurs."""
     counts = np.bincount(ids)
     present = counts > 0
-    if present.sum() > 1 << ID_BITS:
-        raise ValueError("too many different ids for one section")
-    shares = present + counts * ((1 << ID_BITS) - int(present.sum())) // max(len(ids), 1)
-    shares[np.argmax(shares)] += (1 << ID_BITS) - shares.sum()
+    distinct = int(present.sum())
+    whole = 1 << max(ID_BITS, (distinct - 1).bit_length())
+    shares = present + counts * (whole - distinct) // max(len(ids), 1)
+    shares[np.argmax(shares)] += whole - shares.sum()
     return shares.astype(np.int32)
 
 
@@ -102,6 +101,8 @@ def _in_step(n: int) -> np.ndarray:
 def encode_section(ids: np.ndarray) -> tuple[bytes, list[dict]]:
     """The section's id shares, and each block as ``n, crc32, coded``."""
     lengths, shares = _in_step(len(ids)), id_shares(ids)
+    id_bits = int(shares.sum()).bit_length() - 1
+    total_bits = CHANCE_BITS + id_bits
     below = np.concatenate([[0], np.cumsum(shares)]).astype(np.int32)
     # One column per block; the last is filled up with its last id.
     grid = np.pad(ids.astype(np.int32), (0, len(lengths) * BLOCK - len(ids)), constant_values=int(ids[-1])).reshape(-1, BLOCK).T.copy()
@@ -115,13 +116,13 @@ def encode_section(ids: np.ndarray) -> tuple[bytes, list[dict]]:
     state = np.full(len(lengths), LOWEST)
     words, written = np.zeros(grid.shape, np.uint32), np.zeros(grid.shape, bool)
     for t in range(BLOCK - 1, -1, -1):
-        now, hit, split, rest = grid[t], hits[t], chances[t] << ID_BITS, (1 << CHANCE_BITS) - chances[t]
+        now, hit, split, rest = grid[t], hits[t], chances[t] << id_bits, (1 << CHANCE_BITS) - chances[t]
         low = np.where(hit, 0, split + rest * below.take(now)).astype(np.uint64)
         size = np.where(hit, split, rest * shares.take(now)).astype(np.uint64)
-        full = state >= size << np.uint64(63 - TOTAL_BITS)
+        full = state >= size << np.uint64(63 - total_bits)
         words[t], written[t] = state & np.uint64(0xFFFFFFFF), full
         state >>= full.astype(np.uint64) << np.uint64(5)
-        state += state // size * (np.uint64(1 << TOTAL_BITS) - size) + low
+        state += state // size * (np.uint64(1 << total_bits) - size) + low
     flat, ends = words.T[written.T].astype("<u4"), np.concatenate([[0], np.cumsum(written.sum(0))])
     raw = ids.astype("<u4")
     blocks = [
@@ -135,6 +136,8 @@ def decode_section(shares: bytes, blocks: list[dict]) -> np.ndarray:
     """The ids of a section; raises ``ValueError`` where a block does not match its checksum."""
     shares = np.frombuffer(zlib.decompress(shares), "<u4").astype(np.int32)
     below = np.concatenate([[0], np.cumsum(shares)]).astype(np.int32)
+    id_bits = int(shares.sum()).bit_length() - 1
+    total_bits = CHANCE_BITS + id_bits
     by_share = np.repeat(np.arange(len(shares), dtype=np.int32), shares)
     coded = [b["coded"] for b in blocks]
     state = np.array([int.from_bytes(c[:8], "little") for c in coded], np.uint64)
@@ -143,14 +146,14 @@ def decode_section(shares: bytes, blocks: list[dict]) -> np.ndarray:
     grid, guesses = np.empty((BLOCK, len(blocks)), np.int32), Guesses(len(blocks))
     for t in range(BLOCK):
         guess, chance = guesses.next()
-        value = (state & np.uint64((1 << TOTAL_BITS) - 1)).astype(np.int32)
-        split, rest = chance << ID_BITS, (1 << CHANCE_BITS) - chance
+        value = (state & np.uint64((1 << total_bits) - 1)).astype(np.int32)
+        split, rest = chance << id_bits, (1 << CHANCE_BITS) - chance
         hit, beyond = value < split, np.maximum(value - split, 0)
         # Unsigned division is the faster one.
         now = np.where(hit, guess, by_share.take(beyond.view(np.uint32) // rest.view(np.uint32)))
         into = np.where(hit, value, beyond - rest * below.take(now))
         size = np.where(hit, split, rest * shares.take(now))
-        state = size.astype(np.uint64) * (state >> np.uint64(TOTAL_BITS)) + into.astype(np.uint64)
+        state = size.astype(np.uint64) * (state >> np.uint64(total_bits)) + into.astype(np.uint64)
         short = state < LOWEST
         state = np.where(short, (state << np.uint64(32)) | words[np.minimum(at, len(words) - 1)], state)
         at = at + short
@@ -172,14 +175,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
 
     The files are Parquet tables with a row per section, which tells its part of
     the order and the number of ids before it in that part. Null texts are empty, so
-    only their end id is written. Rows that repeat a ``doc_id`` are written each.
+    only their end id is written. Rows that repeat a ``doc_id`` are written each, those without
+    one first. The tokenizer may have up to 2**MOST_ID_BITS ids.
     """
     tokenizer_file = tokenizer_file or default_tokenizer()
+    if Tokenizer.from_file(tokenizer_file).get_vocab_size() > 1 << MOST_ID_BITS:
+        raise ValueError(f"{tokenizer_file} has more than {1 << MOST_ID_BITS} ids")
 
-    def section(part: int, before: int, held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        ids, lengths, names = (np.concatenate(x) for x in zip(*held))
+    def section(part: int, before: int, held: list[tuple[np.ndarray, np.ndarray, pa.Array]]) -> pa.RecordBatch:
+        ids, lengths = (np.concatenate([h[i] for h in held]) for i in (0, 1))
         shares, blocks = encode_section(ids)
-        documents = [{"doc_id": d, "n": n} for d, n in zip(names.tolist(), lengths.tolist())]
+        names = pa.chunked_array([h[2] for h in held]).to_pylist()
+        documents = [{"doc_id": d, "n": n} for d, n in zip(names, lengths.tolist())]
         row = {"part": part, "before": before, "n_ids": len(ids), "documents": documents, "shares": shares, "blocks": blocks}
         kinds = pa.schema(
             [("part", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()), ("documents", pa.list_(pa.struct([("doc_id", pa.int64()), ("n", pa.int64())]))), ("shares", pa.binary())]
@@ -194,7 +201,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
                 continue
             part = rows.column("part")[0].as_py()
             for row, ids, lengths in table.encode(rows.column("text")):
-                held.append((np.insert(ids, np.cumsum(lengths), end), lengths + 1, rows.column("doc_id")[row : row + len(lengths)].to_numpy()))
+                held.append((np.insert(ids, np.cumsum(lengths), end), lengths + 1, rows.column("doc_id").slice(row, len(lengths))))
                 if (size := sum(len(h[0]) for h in held)) >= SECTION:
                     yield section(part, before, held)
                     held, before = [], before + size

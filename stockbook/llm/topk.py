@@ -25,11 +25,11 @@ EXACT = float(1 << 53)
 def whole_vectors(vectors: DataFrame, scale: float = SCALE) -> DataFrame:
     """``vec_id, values`` with each component ``x`` as ``floor(scale * x)``; unusable vectors are left out.
 
-    Unusable are null vectors and those with a null or non-finite component.
+    Unusable are null vectors, those with a null or non-finite component, and rows without a ``vec_id``.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     values = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    return vectors.filter(F.col("embedding").isNotNull() & F.forall("embedding", finite)).select("vec_id", values.alias("values"))
+    return vectors.filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.forall("embedding", finite)).select("vec_id", values.alias("values"))
 
 
 def _unpack(ids: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +82,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Both take ``vec_id, values``. Returns ``query_id, rank, vec_id, score``; ties
     go to the smaller id, and a query with fewer candidates gets them all. A row
     with the query's own id is no candidate, and a repeated id is searched once.
+    Shorter vectors count as if they ended in zeros.
     Each group of queries meets each group of blocks once, as whole groups.
     """
     spark = vectors.sparkSession

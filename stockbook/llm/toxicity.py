@@ -86,17 +86,17 @@ def fit_weights(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps:
     return w[:-1], w[-1]
 
 
-def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, toxic_rows: int = TOXIC_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> ToxicityModel:
     """Fit on ``confirmed`` (``doc_id`` of toxic documents) and on unlabelled rows of ``docs``.
 
-    The fit reads at most ``TOXIC_ROWS`` and ``UNLABELLED_ROWS`` documents, those
+    The fit reads at most ``toxic_rows`` and ``unlabelled_rows`` documents, those
     with the lowest hashes of their ids. Without confirmed documents every text
     gets the prior as its score.
     """
     prior = min(max(prior, 1e-3), 0.5)
     base = float(np.log(prior / (1 - prior)))
     by_hash = lambda ids, n: ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    chosen = by_hash(confirmed, TOXIC_ROWS).withColumn("kind", F.lit(1)).unionByName(by_hash(docs, UNLABELLED_ROWS).withColumn("kind", F.lit(0)))
+    chosen = by_hash(confirmed, toxic_rows).withColumn("kind", F.lit(1)).unionByName(by_hash(docs, unlabelled_rows).withColumn("kind", F.lit(0)))
 
     def run(batches):
         for batch in batches:
@@ -126,21 +126,21 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float) -> Toxicit
     return ToxicityModel(dict(zip(features.tolist(), weights.tolist())), float(bias))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns of ``docs`` with ``score``, the chance from 0 to 1 that the whole text is toxic.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, out: str = "score") -> DataFrame:
+    """All columns of ``docs`` with ``out``, the chance from 0 to 1 that the whole text is toxic.
 
     Null and empty texts get the score of a text without any telling word. A
-    column of ``docs`` that is already named ``score`` is replaced.
+    column of ``docs`` that is already named so is replaced.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(out)
 
     def run(batches):
         seen: dict[str, tuple[int, ...]] = {}
         for batch in batches:
             odds = np.array([model.log_odds(t or "", seen) for t in batch.column("text").to_pylist()], float)
-            yield batch.append_column("score", pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500)))))
+            yield batch.append_column(out, pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500)))))
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(out, DoubleType())]))
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
