@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import rules
 from ..sources.schemas import COMMANDS
 
 
@@ -32,13 +33,14 @@ def _as_commands(feed: DataFrame, kind) -> DataFrame:
     return feed.select(*columns)
 
 
+def delivery_commands(delivery_requests: DataFrame, confirmations: DataFrame) -> DataFrame:
+    """Union of the two delivery feeds in the command shape (copies not yet removed)."""
+    return _as_commands(delivery_requests, F.col("kind")).unionByName(_as_commands(confirmations, F.lit("confirm")))
+
+
 def commands_from_feeds(sale_requests: DataFrame, delivery_requests: DataFrame, confirmations: DataFrame) -> DataFrame:
-    """Union of the feeds in the command shape (copies not yet removed)."""
-    return (
-        _as_commands(sale_requests, F.lit("sale"))
-        .unionByName(_as_commands(delivery_requests, F.col("kind")))
-        .unionByName(_as_commands(confirmations, F.lit("confirm")))
-    )
+    """Union of all feeds in the command shape (copies not yet removed)."""
+    return _as_commands(sale_requests, F.lit("sale")).unionByName(delivery_commands(delivery_requests, confirmations))
 
 
 def merge_request_feeds(sale_requests: DataFrame, delivery_requests: DataFrame, confirmations: DataFrame) -> DataFrame:
@@ -46,6 +48,12 @@ def merge_request_feeds(sale_requests: DataFrame, delivery_requests: DataFrame,
     return distinct_requests(commands_from_feeds(sale_requests, delivery_requests, confirmations))
 
 
+def invalid_commands(commands: DataFrame) -> DataFrame:
+    """Distinct commands that break a form rule, with the first failing reason."""
+    reason = rules.command_reason(F.col("kind"), F.col("delivery_id"), F.col("quantity"), F.col("cost_price"))
+    return distinct_requests(commands.withColumn("reason", reason).where(F.col("reason").isNotNull()))
+
+
 MERGE_REQUEST_FEEDS_SQL = """
 SELECT DISTINCT * FROM (
   SELECT request_id, 'sale' AS kind, ts, ingested_at, actor, cart_id, product_id,

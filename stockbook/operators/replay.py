@@ -19,7 +19,7 @@ tables are the state left by earlier batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
@@ -75,23 +75,26 @@ def settle_confirmations(commands: DataFrame, registry: DataFrame, order: list[s
     """Valid confirmations with their delivery's product, quantity and verdict.
 
     A confirmation is eligible when its delivery was pending at that moment; the
-    first eligible one per delivery wins. The join with the registry partitions
-    by delivery id, and the ``row_number`` window reuses that partitioning, so
-    settling costs one shuffle of confirmations and registry and no self-join.
+    first eligible one per delivery wins. It is found as a partly aggregated
+    minimum, so many confirmations of one delivery are no large group.
     """
     confirms = distinct_requests(commands.where((F.col("kind") == "confirm") & F.col("pre_reason").isNull()))
-    confirms = confirms.withColumn("_pos", F.struct(*order))
-    joined = confirms.drop("product_id", "quantity").join(registry, "delivery_id", "left")
+    confirms = confirms.withColumn("_pos", F.struct(*order)).drop("product_id", "quantity")
     before = F.coalesce(F.col("d_pos") < F.col("_pos"), F.lit(False))
-    exists_now = F.coalesce(F.col("d_stored"), F.lit(False)) | before
-    eligible = F.coalesce(F.col("open_from_start"), F.lit(False)) | (F.coalesce(F.col("d_scheduled"), F.lit(False)) & before)
-    flagged = joined.withColumn("_eligible", eligible).withColumn("_exists", exists_now)
-    turn = F.row_number().over(Window.partitionBy("delivery_id", "_eligible").orderBy(*order))
-    confirmed = F.col("_eligible") & (F.col("_turn") == 1)
-    decided = flagged.withColumn("_turn", turn)
+    eligible = F.col("open_from_start") | (F.col("d_scheduled") & before)
+    winners = (
+        confirms.select("delivery_id", "_pos")
+        .join(registry.select("delivery_id", "open_from_start", "d_scheduled", "d_pos"), "delivery_id")
+        .where(eligible)
+        .groupBy("delivery_id")
+        .agg(F.min("_pos").alias("_won"))
+    )
+    decided = confirms.join(registry.join(winners, "delivery_id", "left"), "delivery_id", "left")
+    exists = F.coalesce(F.col("d_stored"), F.lit(False)) | before
+    confirmed = F.coalesce(F.col("_pos") == F.col("_won"), F.lit(False))
     return decided.select(
-        *[c for c in confirms.columns if c not in ("_pos", "product_id", "quantity")],
-        F.when(F.col("_exists"), F.col("d_product")).alias("product_id"),
+        *[c for c in confirms.columns if c != "_pos"],
+        F.when(exists, F.col("d_product")).alias("product_id"),
         F.when(confirmed, F.col("d_qty")).alias("quantity"),
         F.when(confirmed, F.lit("confirmed")).otherwise(F.lit("not_scheduled")).alias("base_reason"),
         F.when(confirmed & F.col("d_qty").isNull(), F.lit(NULLIFY))
@@ -101,6 +104,24 @@ def settle_confirmations(commands: DataFrame, registry: DataFrame, order: list[s
     )
 
 
+def delivery_outcomes(commands: DataFrame, deliveries: DataFrame, order: list[str] = REQUEST_ORDER) -> DataFrame:
+    """Outcome of every valid receipt, schedule and confirmation, without the stock they lead to.
+
+    Sales never affect these, so no product's requests need to be taken in turn.
+    Columns are those of ``replay_details`` that describe a delivery.
+    """
+    c = F.col
+    cmds = commands.where(c("kind") != "sale").withColumn(
+        "pre_reason", rules.command_reason(c("kind"), c("delivery_id"), c("quantity"), c("cost_price"))
+    )
+    columns = ["request_id", "kind", "ts", "actor", "delivery_id", "product_id", "quantity", "reason"]
+    made = distinct_requests(cmds.where(c("pre_reason").isNull() & c("kind").isin("receive", "schedule"))).withColumn(
+        "reason", F.when(c("kind") == "receive", F.lit("received")).otherwise(F.lit("scheduled"))
+    )
+    settled = settle_confirmations(cmds, delivery_registry(deliveries, cmds, order), order).withColumnRenamed("base_reason", "reason")
+    return made.select(*columns, "cost_price").unionByName(settled.select(*columns, F.lit(None).cast(MONEY).alias("cost_price")))
+
+
 def replay_details(commands: DataFrame, products: DataFrame, deliveries: DataFrame, order: list[str] = REQUEST_ORDER) -> DataFrame:
     """Outcome of every distinct command, with the columns the derived reports need.
 
@@ -230,6 +251,14 @@ def products_after_replay(closing: DataFrame, products: DataFrame) -> DataFrame:
     ).select("id", "name", "brand", F.col("closing_stock").alias("quantity"), "price", "min_stock_level")
 
 
+def products_touched(details: DataFrame, products: DataFrame, order: list[str] = REQUEST_ORDER) -> DataFrame:
+    """Catalogue rows whose stock the replay may have changed, with their closing stock."""
+    moved = details.where(F.col("reason").isin("sold", "received", "confirmed") & F.col("product_id").isNotNull())
+    last = F.max(F.struct(*order, F.col("stock_seen").alias("s"))).getField("s")
+    closing = moved.groupBy(F.col("product_id").alias("id")).agg(last.alias("_closing"))
+    return products.join(closing, "id").withColumn("quantity", F.col("_closing")).select(*products.columns)
+
+
 def profit_and_loss_after_replay(details: DataFrame, sale_records: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Revenue and expenses of the stored ledgers plus what the replay added, in one aggregation."""
     c = F.col
@@ -266,13 +295,10 @@ def open_deliveries_after_replay(details: DataFrame, deliveries: DataFrame) -> D
     return stored.unionByName(scheduled).join(taken, "id", "left_anti")
 
 
-def deliveries_after_replay(details: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The deliveries ledger after the replay: new receipts and schedules appended under
-    their delivery ids, and confirmed deliveries marked 'Received' under the confirming actor."""
-    from .deliveries import confirmed_deliveries_snapshot
-
+def _made(details: DataFrame) -> DataFrame:
+    """Ledger rows of new receipts and schedules, under their delivery ids."""
     c = F.col
-    made = details.where(c("reason").isin("received", "scheduled")).select(
+    return details.where(c("reason").isin("received", "scheduled")).select(
         c("delivery_id").alias("id"),
         "product_id",
         "quantity",
@@ -281,8 +307,23 @@ def deliveries_after_replay(details: DataFrame, deliveries: DataFrame) -> DataFr
         F.when(c("reason") == "received", F.lit("Received")).otherwise(F.lit("Scheduled")).alias("status"),
         "cost_price",
     )
-    confirmed = details.where(c("reason") == "confirmed").select("delivery_id", "actor", F.lit(True).alias("accepted"))
-    return confirmed_deliveries_snapshot(deliveries.unionByName(made), confirmed)
+
+
+def _confirmed(details: DataFrame) -> DataFrame:
+    return details.where(F.col("reason") == "confirmed").select("delivery_id", "actor", F.lit(True).alias("accepted"))
+
+
+def deliveries_after_replay(details: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The deliveries ledger after the replay: new receipts and schedules appended under
+    their delivery ids, and confirmed deliveries marked 'Received' under the confirming actor."""
+    return confirmed_deliveries_snapshot(deliveries.unionByName(_made(details)), _confirmed(details))
+
+
+def deliveries_touched(details: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Those rows of ``deliveries_after_replay`` that are new or confirmed."""
+    confirmed = _confirmed(details)
+    stored = deliveries.join(confirmed.select(F.col("delivery_id").alias("id")), "id", "left_semi")
+    return confirmed_deliveries_snapshot(stored.unionByName(_made(details)), confirmed)
 
 
 # Every distinct command with its outcome: form rules, confirmations settled by

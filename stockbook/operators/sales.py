@@ -95,15 +95,16 @@ def closing_stock_after_sales(products: DataFrame, sale_outcome: DataFrame) -> D
     )
 
 
-def append_sale_rows(sold: DataFrame, sale_records: DataFrame) -> DataFrame:
+def append_sale_rows(sold: DataFrame, sale_records: DataFrame, order: list[str] = REQUEST_ORDER) -> DataFrame:
     """New sales-ledger rows for admitted sales, numbered after the stored ledger.
 
     ``sold`` holds the admitted requests (request_id, ts, actor, product_id,
     quantity, total_price). Ids continue from the largest stored id in
-    (ts, request_id) order.
+    ``order``.
     """
     start = F.coalesce(sale_records.select(F.max("id")).scalar(), F.lit(0))
-    numbered = number_rows(sold.select("request_id", "ts", "actor", "product_id", "quantity", "total_price"), REQUEST_ORDER)
+    columns = ["request_id", "ts", "actor", "product_id", "quantity", "total_price"]
+    numbered = number_rows(sold.select(*dict.fromkeys([*columns, *order])), order)
     return numbered.select(
         (start + F.col("rank")).cast("bigint").alias("id"),
         "request_id",

@@ -1,22 +1,26 @@
-"""Ledger jobs: sell, receive, schedule, confirm, restock and replay, writing new snapshots.
-
-Every job reads the stored tables of ``data_dir``, computes outcomes once,
-writes them and every table derived from them to a fresh folder under the
-shared checkpoint folder (never over an input), and returns the stored
-outcome rows, so the result a caller sees is exactly what was published.
+"""Ledger jobs: sell, receive, schedule, confirm, restock and replay.
+
+Every job takes its requests from ``data_dir`` and commits new stock, sales,
+deliveries and everything else it writes together, as a version of a ledger (see
+``sources.versions``), never over an input. Given a ``ledger``, it builds on the
+newest version there; without one it starts from the stored tables of ``data_dir``
+and makes a ledger of its own. With a ``batch`` name it is applied once, however
+often it runs. The result is what was stored.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import deliveries as dl
 from ..functions import rules
+from ..operators import deliveries as dl
 from ..operators import feeds, replay, reports, sales
-from ..sources.tables import input_digest, new_output_dir, read_table, run_job, run_once, table_path, work_root, write_table
+from ..sources.tables import input_digest, new_output_dir, read_table, table_path, work_root, write_table
+from ..sources.versions import Draft, Version, commit, content_digest, newest, of_folder
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,54 +38,88 @@ def _commands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _apply(spark: SparkSession, job: str, data_dir: str, build, ledger: str | None, batch: str | None, inputs: str | None = None) -> Version:
+    """Run ``build`` on the newest version of the ledger, or on the stored tables, and commit the next version."""
+    before = (newest(spark, ledger) if ledger else None) or of_folder(data_dir)
+    return commit(spark, ledger or new_output_dir(spark, job), build, before, batch, inputs)
+
+
 def lookup_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.lookup_products(_t(spark, data_dir, "sale_requests"), _t(spark, data_dir, "products"))
 
 
-def _sale_outcomes(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    products = _t(spark, data_dir, "products")
-    return _stored(spark, sales.sale_outcomes(_t(spark, data_dir, "sale_requests"), products), f"{out}/sale_outcomes")
+def _sell(draft: Draft, requests: DataFrame) -> DataFrame:
+    """Decide every sale request, lower the stock and append the new sales, each beside its request id."""
+    outcome = draft.write("sale_outcomes", sales.sale_outcomes(requests, draft.read("products")))
+    draft.replace("products", sales.closing_stock_after_sales(draft.read("products"), outcome))
+    draft.append("sale_records", sales.append_sale_rows(outcome.where(F.col("accepted")), draft.read("sale_records")))
+    return outcome
 
 
-def _sell(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Write the outcome of every sale request, the products snapshot and the new sales rows."""
-    outcome = _sale_outcomes(spark, data_dir, out)
-    write_table(sales.closing_stock_after_sales(_t(spark, data_dir, "products"), outcome), f"{out}/products")
-    write_table(
-        sales.append_sale_rows(outcome.where(F.col("accepted")), _t(spark, data_dir, "sale_records")),
-        f"{out}/sales_appended",
-    )
-    return outcome
+def record_sales(spark: SparkSession, data_dir: str, ledger: str | None = None, batch: str | None = None) -> DataFrame:
+    """Admit or reject every sale request."""
+    version = _apply(spark, "record_sales", data_dir, lambda draft: _sell(draft, _t(spark, data_dir, "sale_requests")), ledger, batch)
+    return sales.record_sales(spark.read.parquet(f"{version.folder}/sale_outcomes"))
+
+
+def append_sale_rows(spark: SparkSession, data_dir: str, ledger: str | None = None, batch: str | None = None) -> DataFrame:
+    """Sell, and return the rows that the sales ledger gained."""
+    version = _apply(spark, "append_sale_rows", data_dir, lambda draft: _sell(draft, _t(spark, data_dir, "sale_requests")), ledger, batch)
+    return spark.read.parquet(f"{version.folder}/sale_records_appended")
+
 
+def ledger_of(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The ledger that a daily job keeps for a data folder; ``newest`` finds what it committed last."""
+    return f"{work_root(spark)}/stockbook/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:20]}"
 
-def record_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admit or reject every sale request; write the products snapshot and the new sales rows."""
-    out = run_job(spark, "record_sales", lambda folder: _sell(spark, data_dir, folder))
-    return sales.record_sales(spark.read.parquet(f"{out}/sale_outcomes"))
 
+def _publish_day(spark: SparkSession, job: str, data_dir: str, build, requests: list[str], state: list[str], ledger: str | None) -> Version:
+    """Commit a day's requests once.
 
-def sales_ledger(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    """The stored sales ledger and the rows that a run of a sales job appended to it."""
-    stored = _t(spark, data_dir, "sale_records")
-    return stored.unionByName(spark.read.parquet(f"{run}/sales_appended").select(stored.columns))
+    In a ledger of the caller's, the day builds on the newest version and is known by
+    its requests. In the job's own it starts from the stored tables and is known by
+    those too, so that a change in any of them gives a new result.
+    """
+    names = requests if ledger else requests + state
+    day = content_digest({name: _t(spark, data_dir, name) for name in names})
+    before = (newest(spark, ledger) if ledger else None) or of_folder(data_dir)
+    return commit(spark, ledger or ledger_of(spark, job, data_dir), build, before, day)
+
+
+def publish_sales_day(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Sell the day's requests, commit stock and sales together and read the complete sales ledger back."""
+    version = _publish_day(
+        spark, "publish_sales_day", data_dir, lambda draft: _sell(draft, _t(spark, data_dir, "sale_requests")),
+        ["sale_requests"], ["products", "sale_records"], ledger,
+    )
+    return version.read(spark, "sale_records")
+
+
+def publish_deliveries_day(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Receive, schedule and confirm the day's deliveries, commit them with the stock and read the deliveries ledger back."""
 
+    def build(draft: Draft) -> None:
+        commands = feeds.delivery_commands(_t(spark, data_dir, "delivery_requests"), _t(spark, data_dir, "confirmations"))
+        draft.write("quarantine", feeds.invalid_commands(commands))
+        outcome = draft.write("delivery_outcomes", replay.delivery_outcomes(commands, draft.read("deliveries")))
+        draft.replace("deliveries", replay.deliveries_after_replay(outcome, draft.read("deliveries")))
+        moved = outcome.where(F.col("reason").isin("received", "confirmed")).select("product_id", "quantity")
+        draft.replace("products", dl.add_stock(draft.read("products"), moved))
 
-def append_sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New sales-ledger rows for admitted sales, numbered after the stored ledger."""
-    out = new_output_dir(spark, "append_sale_rows")
-    outcome = _sale_outcomes(spark, data_dir, out)
-    rows = sales.append_sale_rows(outcome.where(F.col("accepted")), _t(spark, data_dir, "sale_records"))
-    return _stored(spark, rows, f"{out}/sales_appended")
+    version = _publish_day(
+        spark, "publish_deliveries_day", data_dir, build, ["delivery_requests", "confirmations"], ["deliveries", "products"], ledger
+    )
+    return version.read(spark, "deliveries")
 
 
-def checkout_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkout_carts(spark: SparkSession, data_dir: str, ledger: str | None = None, batch: str | None = None) -> DataFrame:
     """Check out every cart; failed lines are written out for retry."""
 
-    def build(folder: str) -> None:
-        write_table(_sell(spark, data_dir, folder).where(~F.col("accepted")), f"{folder}/failed_lines")
+    def build(draft: Draft) -> None:
+        draft.write("failed_lines", _sell(draft, _t(spark, data_dir, "sale_requests")).where(~F.col("accepted")))
 
-    out = run_job(spark, "checkout_carts", build)
-    return sales.checkout_carts(spark.read.parquet(f"{out}/sale_outcomes"), _t(spark, data_dir, "products"))
+    version = _apply(spark, "checkout_carts", data_dir, build, ledger, batch)
+    return sales.checkout_carts(spark.read.parquet(f"{version.folder}/sale_outcomes"), version.read(spark, "products"))
 
 
 def unmet_demand_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,67 +128,63 @@ def unmet_demand_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.unmet_demand_by_product(outcome, products)
 
 
-def receive_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply direct receipts; write the products snapshot, the new delivery rows and the rejects."""
+def receive_stock(spark: SparkSession, data_dir: str, ledger: str | None = None, batch: str | None = None) -> DataFrame:
+    """Apply direct receipts: more stock, a 'Received' delivery for each, and the rejects with their reasons."""
 
-    def build(folder: str) -> None:
+    def build(draft: Draft) -> None:
         requests = _t(spark, data_dir, "delivery_requests")
-        products, received = dl.receive_stock(requests, _t(spark, data_dir, "products"))
-        write_table(received, f"{folder}/deliveries_appended")
-        write_table(dl.invalid_delivery_requests(requests), f"{folder}/rejected_requests")
-        write_table(products, f"{folder}/products")
+        products, received = dl.receive_stock(requests, draft.read("products"))
+        draft.append("deliveries", received)
+        draft.write("rejected_requests", dl.invalid_delivery_requests(requests))
+        draft.replace("products", products)
 
-    return spark.read.parquet(f"{run_job(spark, 'receive_stock', build)}/products")
+    return _apply(spark, "receive_stock", data_dir, build, ledger, batch).read(spark, "products")
 
 
-def schedule_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "schedule_deliveries")
-    return _stored(spark, dl.schedule_deliveries(_t(spark, data_dir, "delivery_requests")), f"{out}/deliveries_appended")
+def schedule_deliveries(spark: SparkSession, data_dir: str, ledger: str | None = None, batch: str | None = None) -> DataFrame:
+    """Add the scheduled deliveries to the ledger and return them."""
+    build = lambda draft: draft.append("deliveries", dl.schedule_deliveries(_t(spark, data_dir, "delivery_requests")))
+    version = _apply(spark, "schedule_deliveries", data_dir, build, ledger, batch)
+    return spark.read.parquet(f"{version.folder}/deliveries_appended")
 
 
-def _confirmations(spark: SparkSession, data_dir: str, out: str, order) -> DataFrame:
-    decided = dl.confirm_deliveries(_t(spark, data_dir, "confirmations"), _t(spark, data_dir, "deliveries"), order)
-    return _stored(spark, decided, f"{out}/confirmations")
+def _confirm(spark: SparkSession, job: str, data_dir: str, ledger: str | None, batch: str | None) -> Version:
+    def build(draft: Draft) -> None:
+        decided = draft.write("confirmations", dl.confirm_deliveries(_t(spark, data_dir, "confirmations"), draft.read("deliveries")))
+        draft.replace("deliveries", dl.confirmed_deliveries_snapshot(draft.read("deliveries"), decided))
+        added = decided.where(F.col("accepted")).select("product_id", F.col("quantity_added").alias("quantity"))
+        draft.replace("products", dl.add_stock(draft.read("products"), added))
 
+    return _apply(spark, job, data_dir, build, ledger, batch)
 
-def confirm_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confirm stored scheduled deliveries; write the merged deliveries and the products snapshot."""
 
-    def build(folder: str) -> None:
-        decided = _confirmations(spark, data_dir, folder, sales.REQUEST_ORDER)
-        write_table(dl.confirmed_deliveries_snapshot(_t(spark, data_dir, "deliveries"), decided), f"{folder}/deliveries")
-        added = decided.where(F.col("accepted")).select("product_id", F.col("quantity_added").alias("quantity"))
-        write_table(dl.add_stock(_t(spark, data_dir, "products"), added), f"{folder}/products")
+def confirm_deliveries(spark: SparkSession, data_dir: str, ledger: str | None = None, batch: str | None = None) -> DataFrame:
+    """Confirm scheduled deliveries: they read 'Received' and their units reach the stock."""
+    version = _confirm(spark, "confirm_deliveries", data_dir, ledger, batch)
+    return spark.read.parquet(f"{version.folder}/confirmations").drop("actor", *sales.REQUEST_ORDER[:-1])
 
-    out = run_job(spark, "confirm_deliveries", build)
-    return spark.read.parquet(f"{out}/confirmations").drop("actor", *sales.REQUEST_ORDER[:-1])
 
+def confirmed_deliveries_snapshot(spark: SparkSession, data_dir: str, ledger: str | None = None, batch: str | None = None) -> DataFrame:
+    return _confirm(spark, "confirmed_deliveries_snapshot", data_dir, ledger, batch).read(spark, "deliveries")
 
-def confirmed_deliveries_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "confirmed_deliveries_snapshot")
-    decided = _confirmations(spark, data_dir, out, sales.REQUEST_ORDER)
-    merged = dl.confirmed_deliveries_snapshot(_t(spark, data_dir, "deliveries"), decided)
-    return _stored(spark, merged, f"{out}/deliveries")
 
+def _restock(spark: SparkSession, job: str, data_dir: str, ledger: str | None, batch: str | None) -> str:
+    """Validate restock forms, schedule accepted ones and write their messages to the outbox; nothing is sent."""
 
-def _restock(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    decided = dl.restock_outcomes(_t(spark, data_dir, "restock_requests"), _t(spark, data_dir, "products"))
-    stored = _stored(spark, decided, f"{out}/restock_outcomes")
-    write_table(dl.restock_deliveries(stored), f"{out}/deliveries_appended")
-    write_table(dl.supplier_messages(stored), f"{out}/outbox")
-    return stored
+    def build(draft: Draft) -> None:
+        decided = draft.write("restock_outcomes", dl.restock_outcomes(_t(spark, data_dir, "restock_requests"), draft.read("products")))
+        draft.append("deliveries", dl.restock_deliveries(decided))
+        draft.write("outbox", dl.supplier_messages(decided))
 
+    return _apply(spark, job, data_dir, build, ledger, batch).folder
 
-def request_restock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate restock forms, schedule accepted ones and write their messages to the outbox."""
-    out = run_job(spark, "request_restock", lambda folder: _restock(spark, data_dir, folder))
-    return dl.request_restock(spark.read.parquet(f"{out}/restock_outcomes"))
 
+def request_restock(spark: SparkSession, data_dir: str, ledger: str | None = None, batch: str | None = None) -> DataFrame:
+    return dl.request_restock(spark.read.parquet(f"{_restock(spark, 'request_restock', data_dir, ledger, batch)}/restock_outcomes"))
 
-def supplier_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "supplier_messages")
-    _restock(spark, data_dir, out)
-    return spark.read.parquet(f"{out}/outbox")
+
+def supplier_messages(spark: SparkSession, data_dir: str, ledger: str | None = None, batch: str | None = None) -> DataFrame:
+    return spark.read.parquet(f"{_restock(spark, 'supplier_messages', data_dir, ledger, batch)}/outbox")
 
 
 def merge_request_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,36 +227,29 @@ def open_deliveries_after_replay(spark: SparkSession, data_dir: str) -> DataFram
     return replay.open_deliveries_after_replay(details, _t(spark, data_dir, "deliveries"))
 
 
-def apply_request_batch(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
-    """The nightly ledger job: validate, de-duplicate, replay and publish new snapshots.
+def apply_commands(draft: Draft, commands: DataFrame, order: list[str] = sales.REQUEST_ORDER) -> DataFrame:
+    """Replay commands on the draft's tables; write outcomes and rejects, and change only the rows they touch."""
+    c = F.col
+    products, deliveries = draft.read("products"), draft.read("deliveries")
+    draft.write("quarantine", feeds.invalid_commands(commands))
+    details = draft.write("outcomes", replay.replay_details(commands, products, deliveries, order))
+    draft.change("products", replay.products_touched(details, products, order))
+    draft.append("sale_records", sales.append_sale_rows(details.where(c("reason") == "sold"), draft.read("sale_records"), order))
+    draft.change("deliveries", replay.deliveries_touched(details, deliveries))
+    return details
+
+
+def apply_request_batch(spark: SparkSession, data_dir: str, batch: str | None = None, ledger: str | None = None) -> DataFrame:
+    """The nightly ledger job: validate, de-duplicate and replay the three feeds.
 
-    Output goes to ``<shared folder>/stockbook/batches/<batch>``; without a name
-    the batch is always computed afresh. It holds the quarantined requests, the outcomes, the products snapshot with closing stock, the new sales rows and
-    the deliveries table with new and confirmed rows. All of it is committed
-    together; a rerun after a stop returns the committed tables, or recomputes
-    them all from the same inputs, so nothing is applied twice. Rerunning a named
-    batch after its input files have changed is an error.
+    Its version holds the outcomes and the quarantined requests beside new stock,
+    sales and deliveries. Without a ledger, a named batch has one of its own under
+    ``<shared folder>/stockbook/batches/<batch>``. Rerunning a named batch after its
+    input files have changed is an error.
     """
-    inputs = ["products", "deliveries", "sale_records", "sale_requests", "delivery_requests", "confirmations"]
+    inputs = ["sale_requests", "delivery_requests", "confirmations"] + ["products", "deliveries", "sale_records"] * (not ledger)
     digest = input_digest(spark, [table_path(data_dir, name) for name in inputs]) if batch else None
-    batch = batch or uuid.uuid4().hex
-    root = f"{work_root(spark)}/stockbook/batches/{batch}"
-
-    def build(folder: str) -> None:
-        products = _t(spark, data_dir, "products")
-        deliveries = _t(spark, data_dir, "deliveries")
-        commands = _commands(spark, data_dir)
-        c = F.col
-        quarantine = feeds.distinct_requests(commands).withColumn(
-            "reason", rules.command_reason(c("kind"), c("delivery_id"), c("quantity"), c("cost_price"))
-        )
-        write_table(quarantine.where(c("reason").isNotNull()), f"{folder}/quarantine")
-        details = _stored(spark, replay.replay_details(commands, products, deliveries), f"{folder}/outcomes")
-        closing = replay.closing_stock(details, products)
-        write_table(replay.products_after_replay(closing, products), f"{folder}/products")
-        sold = details.where(c("reason") == "sold")
-        write_table(sales.append_sale_rows(sold, _t(spark, data_dir, "sale_records")), f"{folder}/sales_appended")
-        write_table(replay.deliveries_after_replay(details, deliveries), f"{folder}/deliveries")
-
-    folder = run_once(spark, root, build, digest)
-    return replay.replay_ledger(spark.read.parquet(f"{folder}/outcomes"))
+    before = (newest(spark, ledger) if ledger else None) or of_folder(data_dir)
+    root = ledger or f"{work_root(spark)}/stockbook/batches/{batch or uuid.uuid4().hex}"
+    version = commit(spark, root, lambda draft: apply_commands(draft, _commands(spark, data_dir)), before, batch, digest)
+    return replay.replay_ledger(spark.read.parquet(f"{version.folder}/outcomes"))

@@ -64,8 +64,11 @@ def check_files(spark: SparkSession, path: str, declared) -> None:
         check_schema(spark.read.parquet(row["_file"]).schema, declared, row["_file"])
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, strict: bool = True) -> DataFrame:
-    return read_path(spark, table_path(data_dir, name), schemas.TABLES[name], strict)
+def read_table(spark: SparkSession, source, name: str, strict: bool = True) -> DataFrame:
+    """A table of a data folder, or of a ledger version (see ``versions``) given in its place."""
+    if not isinstance(source, str):
+        return source.read(spark, name)
+    return read_path(spark, table_path(source, name), schemas.TABLES[name], strict)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -139,27 +142,34 @@ def publish(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> str
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The folder of the newest complete version that ``publish`` wrote under ``root``, if any."""
+    manifests = read_markers(spark, f"{root.rstrip('/')}/v=*/_MANIFEST", "table string")
+    if manifests is None:
+        return None
+    newest = manifests.agg(F.max("_metadata.file_path")).first()[0]
+    return newest and newest.partition("/_MANIFEST")[0]
+
+
+def read_markers(spark: SparkSession, pattern: str, schema: str) -> DataFrame | None:
+    """Rows of the markers that match a path pattern; one that was not written to its end holds none."""
     try:
-        manifests = spark.read.schema("table string").json(f"{root.rstrip('/')}/v=*/_MANIFEST")
+        return spark.read.schema(schema).json(pattern)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    newest = manifests.agg(F.max("_metadata.file_path")).first()[0]
-    return newest and newest.partition("/_MANIFEST")[0]
+
+
+def write_marker(spark: SparkSession, path: str, row: tuple, schema: str) -> None:
+    """Write one row as one file, which appears complete or not at all."""
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("errorifexists").json(path)
 
 
 COMMIT = "attempt string, inputs string"
 
 
 def _commits(spark: SparkSession, root: str) -> list:
-    """Commit markers under ``root``; one that was not written to its end holds no row."""
-    try:
-        return spark.read.schema(COMMIT).json(f"{root}/_COMMITTED-*").collect()
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
+    found = read_markers(spark, f"{root}/_COMMITTED-*", COMMIT)
+    return found.collect() if found else []
 
 
 def committed(spark: SparkSession, root: str) -> str | None:
@@ -194,26 +204,10 @@ def run_once(spark: SparkSession, root: str, build, inputs: str | None = None) -
     name = uuid.uuid4().hex
     folder = f"{root}/attempt={name}"
     build(folder)
-    spark.createDataFrame([(folder, inputs)], COMMIT).coalesce(1).write.mode("errorifexists").json(f"{root}/_COMMITTED-{name}")
+    write_marker(spark, f"{root}/_COMMITTED-{name}", (folder, inputs), COMMIT)
     return folder
 
 
 def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
     """Committed attempt folders of every root matching ``pattern`` (one small row each)."""
     return sorted(row["attempt"] for row in _commits(spark, pattern))
-
-
-def run_job(spark: SparkSession, job: str, build) -> str:
-    """Run ``build(folder)`` as a new run of ``job`` and commit all its tables together; returns their folder."""
-    return run_once(spark, new_output_dir(spark, job), build)
-
-
-def latest_run(spark: SparkSession, job: str) -> str | None:
-    """The folder with the tables of the last committed run of ``job``, if any."""
-    try:
-        markers = spark.read.schema(COMMIT).json(f"{work_root(spark)}/stockbook/{job}/*/_COMMITTED-*")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    return markers.agg(F.max_by("attempt", "_metadata.file_modification_time")).first()[0]

@@ -114,7 +114,8 @@ def test_confirmation_needs_an_earlier_schedule(spark, folder):
 def test_nightly_batch_publishes_consistent_snapshots(spark, folder):
     import uuid
 
-    from stockbook.sources.tables import committed, work_root
+    from stockbook.sources.tables import work_root
+    from stockbook.sources.versions import newest
 
     name = f"test-{uuid.uuid4().hex[:8]}"
     outcomes = ledger.apply_request_batch(spark, folder, batch=name)
@@ -122,15 +123,16 @@ def test_nightly_batch_publishes_consistent_snapshots(spark, folder):
     assert_same(first, rows_of_spark(ledger.apply_request_batch(spark, folder, batch=name)))
     assert_same(first, rows_of_spark(ledger.replay_ledger(spark, folder)))
 
-    published = committed(spark, f"{work_root(spark)}/stockbook/batches/{name}")
-    products = spark.read.parquet(f"{published}/products")
+    published = newest(spark, f"{work_root(spark)}/stockbook/batches/{name}")
+    products = published.read(spark, "products")
     closing = {r["product_id"]: r["closing_stock"] for r in ledger.closing_stock(spark, folder).collect()}
     assert {r["id"]: r["quantity"] for r in products.collect()} == closing
 
     sold = outcomes.where("reason = 'sold'").count()
-    assert spark.read.parquet(f"{published}/sales_appended").count() == sold
+    before = spark.read.parquet(f"{folder}/sale_records.parquet").count()
+    assert published.read(spark, "sale_records").count() == before + sold
 
-    deliveries = spark.read.parquet(f"{published}/deliveries")
+    deliveries = published.read(spark, "deliveries")
     stored = spark.read.parquet(f"{folder}/deliveries.parquet")
     made = outcomes.where("reason in ('received', 'scheduled')").count()
     assert deliveries.count() == stored.count() + made
