@@ -32,14 +32,19 @@ FROM g JOIN products f ON f.id = g.first_id
 """
 
 
-def price_cart(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Price each cart line chosen by name; stock is not checked here."""
+def with_product(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Cart lines with the ``product_id`` that their name sells and the ``price`` shown for it, null for unknown names."""
     names = resolve_product_names(products).select(
         F.col("name").alias("product_name"),
         F.col("resolved_id").alias("product_id"),
         F.col("cart_price").alias("price"),
     )
-    return cart_lines.join(names, "product_name", "left").select(
+    return cart_lines.join(names, "product_name", "left")
+
+
+def price_cart(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Price each cart line chosen by name; stock is not checked here."""
+    return with_product(cart_lines, products).select(
         "request_id",
         "cart_id",
         "product_name",

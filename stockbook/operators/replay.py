@@ -122,6 +122,14 @@ def delivery_outcomes(commands: DataFrame, deliveries: DataFrame, order: list[st
     return made.select(*columns, "cost_price").unionByName(settled.select(*columns, F.lit(None).cast(MONEY).alias("cost_price")))
 
 
+def concerned(commands: DataFrame, products: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Only those products and deliveries that a few commands can touch or read."""
+    named = commands.where(F.col("kind") == "confirm").select(F.col("delivery_id").alias("id")).distinct()
+    deliveries = deliveries.join(named, "id", "left_semi")
+    ids = commands.select(F.col("product_id").alias("id")).unionByName(deliveries.select(F.col("product_id").alias("id"))).distinct()
+    return products.join(ids, "id", "left_semi"), deliveries
+
+
 def replay_details(commands: DataFrame, products: DataFrame, deliveries: DataFrame, order: list[str] = REQUEST_ORDER) -> DataFrame:
     """Outcome of every distinct command, with the columns the derived reports need.
 

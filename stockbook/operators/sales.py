@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import messages, rules
-from ..functions.money import total
+from ..functions.money import line_amount, total
 from ..sources.schemas import AMOUNT
 from .feeds import distinct_requests
+from .names import with_product
 from .scan import INSUFFICIENT, SALE, SALE_REASONS, scan_stock
 from .sequence import number_rows
 
@@ -140,6 +141,27 @@ def checkout_carts(sale_outcome: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def sell_named_lines(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Sell cart lines chosen by product name: outcomes as in ``sale_outcomes``, with the line's columns and its ``shown`` total."""
+    named = with_product(cart_lines, products)
+    shown = (line_amount(F.col("price"), F.col("quantity")) * 100).cast("bigint")
+    outcome = sale_outcomes(named.withColumn("shown", shown).drop("price"), products)
+    return outcome.withColumn("shown", cents_to_amount(F.col("shown"), F.lit(1)))
+
+
+def named_carts(outcome: DataFrame) -> DataFrame:
+    """Per cart: lines, sold lines, what they cost, by how much that exceeds the totals shown, and the failed lines' errors in order."""
+    c = F.col
+    error = F.struct("ts", "request_id", F.concat("product_name", F.lit(": "), F.coalesce("message", "reason")).alias("_error"))
+    return outcome.groupBy("cart_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(c("accepted")).cast("bigint").alias("sold_lines"),
+        total(F.when(c("accepted"), c("total_price"))).alias("charged"),
+        total(F.when(c("accepted"), c("total_price") - c("shown"))).alias("overcharge"),
+        F.transform(F.array_sort(F.collect_list(F.when(~c("accepted"), error))), lambda e: e.getField("_error")).alias("errors"),
+    )
+
+
 def unmet_demand_by_product(sale_outcome: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, requests turned away for lack of stock and the units they asked for."""
     short = (

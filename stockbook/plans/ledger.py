@@ -12,15 +12,16 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..operators import deliveries as dl
-from ..operators import feeds, replay, reports, sales
+from ..operators import baskets, duplicates, feeds, purchasing, replay, reports, restocking, sales
 from ..sources.tables import input_digest, new_output_dir, read_table, table_path, work_root, write_table
-from ..sources.versions import Draft, Version, commit, content_digest, newest, of_folder
+from ..sources.versions import TABLES, Draft, Version, commit, content_digest, newest, of_folder
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -122,6 +123,64 @@ def checkout_carts(spark: SparkSession, data_dir: str, ledger: str | None = None
     return sales.checkout_carts(spark.read.parquet(f"{version.folder}/sale_outcomes"), version.read(spark, "products"))
 
 
+def _sell_lines(draft: Draft, lines: DataFrame) -> DataFrame:
+    """Sell cart lines chosen by name; returns those that failed."""
+    outcome = draft.write("line_outcomes", sales.sell_named_lines(lines, draft.read("products")))
+    draft.replace("products", sales.closing_stock_after_sales(draft.read("products"), outcome))
+    draft.append("sale_records", sales.append_sale_rows(outcome.where(F.col("accepted")), draft.read("sale_records")))
+    return outcome.where(~F.col("accepted")).select(*lines.columns)
+
+
+def sell_named_carts(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Sell carts filled by product name; failed lines stay in the ledger, open for ``retry_failed_lines``."""
+    build = lambda draft: draft.append("failed_cart_lines", _sell_lines(draft, _t(spark, data_dir, "cart_lines")))
+    version = _publish_day(spark, "sell_named_carts", data_dir, build, ["cart_lines"], ["products"], ledger)
+    return sales.named_carts(spark.read.parquet(f"{version.folder}/line_outcomes"))
+
+
+def retry_failed_lines(spark: SparkSession, ledger: str) -> DataFrame:
+    """Try the open cart lines of a ledger once more, on the stock there is now; lines that sell are open no longer."""
+    build = lambda draft: draft.replace("failed_cart_lines", _sell_lines(draft, draft.read("failed_cart_lines")))
+    version = commit(spark, ledger, build, newest(spark, ledger))
+    return sales.named_carts(spark.read.parquet(f"{version.folder}/line_outcomes"))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that customers buy in one cart, over the sale requests that stock allows."""
+    outcome = sales.sale_outcomes(_t(spark, data_dir, "sale_requests"), _t(spark, data_dir, "products"))
+    sold = outcome.where(F.col("accepted")).select("cart_id", "product_id")
+    return baskets.bought_together(_stored(spark, sold, f"{new_output_dir(spark, 'bought_together')}/sold"))
+
+
+def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from scheduling to confirming, per product."""
+    deliveries = _t(spark, data_dir, "deliveries")
+    commands = feeds.delivery_commands(_t(spark, data_dir, "delivery_requests"), _t(spark, data_dir, "confirmations"))
+    outcomes = _stored(spark, replay.delivery_outcomes(commands, deliveries), f"{new_output_dir(spark, 'delivery_lead_times')}/outcomes")
+    return purchasing.delivery_lead_times(outcomes, deliveries, _t(spark, data_dir, "products"))
+
+
+def low_stock_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each product stayed low during the replay, and which sales were lost meanwhile."""
+    return restocking.low_stock_periods(_replay(spark, data_dir, new_output_dir(spark, "low_stock_periods")), _t(spark, data_dir, "products"))
+
+
+def simulate_restocking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restocking.simulate_restocking(_t(spark, data_dir, "sale_requests"), _t(spark, data_dir, "products"))
+
+
+def merge_duplicate_products(spark: SparkSession, data_dir: str, ledger: str | None = None, batch: str | None = None) -> DataFrame:
+    """Merge entries that are one product, and give their sales and deliveries the id that remains."""
+
+    def build(draft: Draft) -> None:
+        merged = draft.write("merged_products", duplicates.merged_products(draft.read("products")))
+        draft.replace("products", merged.drop("merged_ids"))
+        for name in ("sale_records", "deliveries"):
+            draft.change(name, duplicates.under_remaining_ids(draft.read(name), merged))
+
+    return spark.read.parquet(f"{_apply(spark, 'merge_duplicate_products', data_dir, build, ledger, batch).folder}/merged_products")
+
+
 def unmet_demand_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     products = _t(spark, data_dir, "products")
     outcome = sales.sale_outcomes(_t(spark, data_dir, "sale_requests"), products)
@@ -227,10 +286,15 @@ def open_deliveries_after_replay(spark: SparkSession, data_dir: str) -> DataFram
     return replay.open_deliveries_after_replay(details, _t(spark, data_dir, "deliveries"))
 
 
-def apply_commands(draft: Draft, commands: DataFrame, order: list[str] = sales.REQUEST_ORDER) -> DataFrame:
-    """Replay commands on the draft's tables; write outcomes and rejects, and change only the rows they touch."""
+def apply_commands(draft: Draft, commands: DataFrame, order: list[str] = sales.REQUEST_ORDER, few: bool = False) -> DataFrame:
+    """Replay commands on the draft's tables; write outcomes and rejects, and change only the rows they touch.
+
+    ``few`` tells that they concern a small part of the tables, to which these are cut first.
+    """
     c = F.col
     products, deliveries = draft.read("products"), draft.read("deliveries")
+    if few:
+        products, deliveries = replay.concerned(commands, products, deliveries)
     draft.write("quarantine", feeds.invalid_commands(commands))
     details = draft.write("outcomes", replay.replay_details(commands, products, deliveries, order))
     draft.change("products", replay.products_touched(details, products, order))
@@ -253,3 +317,37 @@ def apply_request_batch(spark: SparkSession, data_dir: str, batch: str | None =
     root = ledger or f"{work_root(spark)}/stockbook/batches/{batch or uuid.uuid4().hex}"
     version = commit(spark, root, lambda draft: apply_commands(draft, _commands(spark, data_dir)), before, batch, digest)
     return replay.replay_ledger(spark.read.parquet(f"{version.folder}/outcomes"))
+
+
+def close_months(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Apply the feeds month by month of arrival, each on what the last close committed, and report each month's figures.
+
+    Months that are closed already stay as they are, so a stopped run goes on after the last of them.
+    """
+    commands = _commands(spark, data_dir)
+    month = F.trunc("ingested_at", "month")
+    if not ledger:
+        tables = ("sale_requests", "delivery_requests", "confirmations", *TABLES)
+        ledger = f"{ledger_of(spark, 'close_months', data_dir)}/{content_digest({name: _t(spark, data_dir, name) for name in tables})}"
+    figures = []
+    # A handful of months, whatever the number of requests.
+    for (first_day,) in sorted(commands.select(month).distinct().collect()):
+        arrived = commands.where(month == F.lit(first_day))
+        before = newest(spark, ledger) or of_folder(data_dir)
+        version = commit(spark, ledger, lambda draft: apply_commands(draft, arrived), before, f"month {first_day}")
+        stock, sold, deliveries = (version.read(spark, name) for name in TABLES)
+        outcomes = spark.read.parquet(f"{version.folder}/outcomes")
+        figures.append(
+            reports.overview_kpis(sold, deliveries, stock).select(
+                F.lit(first_day).alias("month"),
+                outcomes.where("reason = 'sold'").select(F.count(F.lit(1))).scalar().alias("sold"),
+                "revenue",
+                "expenses",
+                "profit",
+                "low_stock_count",
+                reports.scheduled_deliveries(deliveries, stock).select(F.count(F.lit(1))).scalar().alias("pending"),
+            )
+        )
+    if not figures:
+        return spark.createDataFrame([], "month date, sold bigint, revenue decimal(38,2), expenses decimal(38,2), profit decimal(38,2), low_stock_count bigint, pending bigint")
+    return reduce(DataFrame.unionByName, figures)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import names, reports, validation
+from ..operators import forecast, names, purchasing, reports, validation
 from ..sources import schemas
 from ..sources.tables import check_files, new_output_dir, read_table, table_path, write_table
 
@@ -90,6 +90,22 @@ def repriced_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repriced_sales_audit(_t(spark, data_dir, "sale_records"), _t(spark, data_dir, "products"))
 
 
+def stock_value_and_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchasing.stock_value_and_margin(_t(spark, data_dir, "products"), _t(spark, data_dir, "sale_records"), _t(spark, data_dir, "deliveries"))
+
+
+def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_demand(_t(spark, data_dir, "sale_records"), _t(spark, data_dir, "products"))
+
+
+def draft_restock_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders for low products, written as a table to review; nothing is sent or scheduled."""
+    tables = (_t(spark, data_dir, name) for name in ("products", "sale_records", "deliveries", "restock_requests"))
+    path = f"{new_output_dir(spark, 'draft_restock_requests')}/drafts"
+    write_table(purchasing.draft_restock_requests(*tables), path)
+    return spark.read.parquet(path)
+
+
 def resolve_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.resolve_product_names(_t(spark, data_dir, "products"))
 

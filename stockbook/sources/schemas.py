@@ -5,6 +5,7 @@ timestamps are TIMESTAMP_NTZ holding UTC wall-clock time.
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DecimalType,
     LongType,
     StringType,
@@ -121,7 +122,16 @@ COMMANDS = _schema(
     ("cost_price", MONEY),
 )
 
-# Stored table name -> declared schema.
+OUTCOMES = _schema(
+    ("request_id", LongType()),
+    ("kind", StringType()),
+    ("product_id", LongType()),
+    ("accepted", BooleanType()),
+    ("reason", StringType()),
+    ("stock_after", LongType()),
+)
+
+# Stored table name -> declared schema. The last two are kept in ledgers only.
 TABLES = {
     "products": PRODUCTS,
     "sale_records": SALES,
@@ -132,4 +142,6 @@ TABLES = {
     "confirmations": CONFIRMATIONS,
     "cart_lines": CART_LINES,
     "restock_requests": RESTOCK_REQUESTS,
+    "request_outcomes": OUTCOMES,
+    "failed_cart_lines": CART_LINES,
 }

@@ -126,25 +126,31 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def publish(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> str:
+MANIFEST = "table string, inputs string"
+
+
+def publish(spark: SparkSession, root: str, frames: dict[str, DataFrame], inputs: str = "") -> str:
     """Write every frame into a new version folder, then commit it with a manifest.
 
     Readers take the newest version whose ``_MANIFEST`` exists, so a half-written
     refresh is never visible and earlier versions stay readable until then.
+    ``inputs`` is a digest by which they can tell what the version was made from.
     """
     version = f"{root.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     for name, frame in frames.items():
         write_table(frame, f"{version}/{name}")
-    manifest = spark.createDataFrame([(name,) for name in frames], "table string")
+    manifest = spark.createDataFrame([(name, inputs) for name in frames], MANIFEST)
     manifest.coalesce(1).write.mode("errorifexists").json(f"{version}/_MANIFEST")
     return version
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The folder of the newest complete version that ``publish`` wrote under ``root``, if any."""
-    manifests = read_markers(spark, f"{root.rstrip('/')}/v=*/_MANIFEST", "table string")
+def latest_version(spark: SparkSession, root: str, inputs: str | None = None) -> str | None:
+    """The folder of the newest complete version that ``publish`` wrote under ``root``, or wrote there from ``inputs``, if any."""
+    manifests = read_markers(spark, f"{root.rstrip('/')}/v=*/_MANIFEST", MANIFEST)
     if manifests is None:
         return None
+    if inputs is not None:
+        manifests = manifests.where(F.col("inputs") == inputs)
     newest = manifests.agg(F.max("_metadata.file_path")).first()[0]
     return newest and newest.partition("/_MANIFEST")[0]
 

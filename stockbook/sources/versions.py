@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,39 +25,58 @@ from . import schemas
 from .tables import read_markers, read_path, table_path, write_marker, write_table
 
 TABLES = ("products", "sale_records", "deliveries")
-#: Folders of a table after which it is written anew as one.
-MOST_PARTS = 24
-MARKER = "number bigint, batch string, inputs string, folder string, tables map<string,array<struct<path:string,changes:boolean>>>"
+#: So many parts of one level become one part of the next, so each row is written again only now and then.
+MERGE = 8
+MARKER = "number bigint, batch string, inputs string, folder string, tables map<string,array<struct<path:string,changes:boolean,level:int>>>"
+
+
+class Part(NamedTuple):
+    """A folder of rows of a table; if it ``changes`` the table, they replace rows with their ids."""
+
+    path: str
+    changes: bool = False
+    level: int = 0
+
+
+#: Level of stored tables, which are never written again.
+STORED = -1
 
 
 @dataclass(frozen=True)
 class Version:
-    """``tables`` lists the folders of each table with a flag: rows of a changing one replace those with their id."""
+    """``folder`` holds what only this version wrote; ``tables`` names the parts of each table."""
 
     number: int
     batch: str
     inputs: str | None
     folder: str
-    tables: dict[str, list[tuple[str, bool]]]
+    tables: dict[str, list[Part]]
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """The whole table with its declared schema."""
-        declared = schemas.TABLES[name]
-        first, *more = [path for path, changes in self.tables[name] if not changes]
-        rows = read_path(spark, first, declared)
-        if more:
-            rows = rows.unionByName(spark.read.schema(declared).parquet(*more))
-        changes = [path for path, changes in self.tables[name] if changes]
-        if not changes:
+        """The whole table with its declared schema; empty if no version has written it."""
+        declared, parts = schemas.TABLES[name], self.tables.get(name, [])
+        whole, changed = ([p.path for p in parts if p.changes == changes] for changes in (False, True))
+        if not whole:
+            return spark.createDataFrame([], declared)
+        rows = read_path(spark, whole[0], declared)
+        if whole[1:]:
+            rows = rows.unionByName(spark.read.schema(declared).parquet(*whole[1:]))
+        if not changed:
             return rows
-        parts = [spark.read.schema(declared).parquet(path).withColumn("_at", F.lit(i)) for i, path in enumerate(changes)]
-        newest_rows = reduce(DataFrame.unionByName, parts).groupBy("id").agg(F.max_by(F.struct(*declared.names), "_at").alias("_row")).select("_row.*")
-        return rows.join(newest_rows.select("id"), "id", "left_anti").unionByName(newest_rows).select(*declared.names)
+        last = last_changes(spark, changed).select(*declared.names)
+        return rows.join(last.select("id"), "id", "left_anti").unionByName(last).select(*declared.names)
+
+
+def last_changes(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """For each id its row in the last of some folders that has it."""
+    parts = [spark.read.parquet(path) for path in paths]
+    rows = reduce(DataFrame.unionByName, (part.withColumn("_at", F.lit(i)) for i, part in enumerate(parts)))
+    return rows.groupBy("id").agg(F.max_by(F.struct(*parts[0].columns), "_at").alias("_row")).select("_row.*")
 
 
 def of_folder(data_dir: str) -> Version:
     """The stored tables of a data folder, as the version that comes before all others."""
-    return Version(0, "", None, data_dir, {name: [(table_path(data_dir, name), False)] for name in TABLES})
+    return Version(0, "", None, data_dir, {name: [Part(table_path(data_dir, name), level=STORED)] for name in TABLES})
 
 
 @dataclass
@@ -66,7 +86,7 @@ class Draft:
     spark: SparkSession
     before: Version
     folder: str
-    tables: dict[str, list[tuple[str, bool]]] = field(default_factory=dict)
+    tables: dict[str, list[Part]] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
         """A table as the version before has it."""
@@ -78,23 +98,30 @@ class Draft:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._put(name, rows, name, [], False)
+        stored = self.write(name, rows)
+        self.tables[name] = [Part(f"{self.folder}/{name}", level=STORED)]
+        return stored
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows with new ids; columns beyond the table's own stay beside them."""
-        return self._put(name, rows, f"{name}_appended", self.tables.get(name, self.before.tables[name]), False)
+        return self._add(name, rows, Part(f"{self.folder}/{name}_appended"))
 
     def change(self, name: str, rows: DataFrame) -> DataFrame:
         """Give new values to the rows with these ids; rows with other ids are added."""
-        return self._put(name, rows, f"{name}_changed", self.tables.get(name, self.before.tables[name]), True)
-
-    def _put(self, name: str, rows: DataFrame, part: str, earlier: list[tuple[str, bool]], changes: bool) -> DataFrame:
-        stored = self.write(part, rows)
-        self.tables[name] = [*earlier, (f"{self.folder}/{part}", changes)]
-        if len(self.tables[name]) > MOST_PARTS:
-            self.write(f"{name}_whole", Version(0, "", None, "", self.tables).read(self.spark, name))
-            self.tables[name] = [(f"{self.folder}/{name}_whole", False)]
-        return stored
+        return self._add(name, rows, Part(f"{self.folder}/{name}_changed", changes=True))
+
+    def _add(self, name: str, rows: DataFrame, part: Part) -> DataFrame:
+        write_table(rows, part.path)
+        parts = self.tables.get(name, self.before.tables.get(name, []))
+        own, others = ([p for p in parts if (p.changes == part.changes) == same] for same in (True, False))
+        own.append(part)
+        while len(own) >= MERGE and len({p.level for p in own[-MERGE:]}) == 1 and own[-1].level != STORED:
+            paths, level = [p.path for p in own[-MERGE:]], own[-1].level + 1
+            merged = Part(f"{part.path}_{level}", part.changes, level)
+            write_table(last_changes(self.spark, paths) if part.changes else self.spark.read.parquet(*paths), merged.path)
+            own[-MERGE:] = [merged]
+        self.tables[name] = others + own
+        return self.spark.read.parquet(part.path)
 
 
 def _versions(spark: SparkSession, ledger: str) -> DataFrame | None:
@@ -106,7 +133,7 @@ def _last(found: DataFrame | None) -> Version | None:
     row = None if found is None else found.agg(F.max_by(F.struct("*"), "number")).first()[0]
     if row is None:
         return None
-    return Version(row["number"], row["batch"], row["inputs"], row["folder"], {name: [tuple(p) for p in parts] for name, parts in row["tables"].items()})
+    return Version(row["number"], row["batch"], row["inputs"], row["folder"], {name: [Part(*p) for p in parts] for name, parts in row["tables"].items()})
 
 
 def newest(spark: SparkSession, ledger: str) -> Version | None:

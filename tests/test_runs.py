@@ -143,9 +143,9 @@ def test_two_writers_do_not_lose_a_change(spark):
     assert newest(spark, root).number == 1
 
 
-@pytest.mark.parametrize("most", [2, 100])
-def test_changed_rows_replace_earlier_ones(spark, monkeypatch, most):
-    monkeypatch.setattr(versions, "MOST_PARTS", most)
+@pytest.mark.parametrize("merge", [2, 100])
+def test_changed_rows_replace_earlier_ones(spark, monkeypatch, merge):
+    monkeypatch.setattr(versions, "MERGE", merge)
     source, root = data_dir("sf0.001"), new_ledger(spark)
     rows = read_table(spark, source, "products").where("quantity > 0")
     for number in range(1, 5):
@@ -153,6 +153,7 @@ def test_changed_rows_replace_earlier_ones(spark, monkeypatch, most):
         before = newest(spark, root) or of_folder(source)
         versions.commit(spark, root, lambda draft: draft.change("products", change), before)
     want = {r["id"]: max([n for n in range(1, 5) if r["id"] % n == 0]) for r in rows.collect()}
+    assert len(newest(spark, root).tables["products"]) == (2 if merge == 2 else 5)
     got = newest(spark, root).read(spark, "products")
     assert got.count() == read_table(spark, source, "products").count()
     assert {r["id"]: -r["quantity"] for r in got.where("quantity < 0").collect()} == want
