@@ -111,14 +111,18 @@ def fit_languages(docs: DataFrame, texts: int = TEXTS, centroids: int = CENTROID
 
     Trigram statistics cover all rows. Centroids are learned from about ``texts``
     rows of each language, those with the lowest hashes of ``doc_id`` and text
-    length, in one task per language.
+    length, in one task per language. The languages themselves must be few enough for
+    the driver, which keeps the centroids of all.
     """
     docs = docs.filter("text IS NOT NULL AND lang IS NOT NULL")
     idf = fit_idf(docs)
     place = F.shiftrightunsigned(F.xxhash64("doc_id", F.length("text")), 11) / float(1 << 53)
-    # One small row per language; the texts stay where they are.
-    shares = docs.groupBy("lang").agg(F.count("*").alias("n")).select("lang", (texts / F.col("n")).alias("share"), "n")
-    chosen = docs.select("lang", "text", place.alias("place")).join(shares, "lang").filter("place < share")
+    counts = {lang: n for lang, n in docs.groupBy("lang").count().collect()}
+    if not counts:
+        return LanguageModel(idf, [], np.empty((0, SLOTS), np.float32), np.empty(0))
+    # Chosen where they lie: only vectors of the chosen texts move.
+    shares = F.map_from_arrays(F.lit(list(counts)), F.lit([texts / n for n in counts.values()]))
+    chosen = docs.select("lang", "text", place.alias("place")).filter(F.col("place") < F.element_at(shares, F.col("lang")))
 
     def vectors(batches):
         for batch in batches:
@@ -126,18 +130,18 @@ def fit_languages(docs: DataFrame, texts: int = TEXTS, centroids: int = CENTROID
             for found in text_vectors(batch.column("text"), idf):
                 part = batch.slice(start, len(found))
                 lists = pa.ListArray.from_arrays(np.arange(0, found.size + 1, SLOTS, dtype=np.int32), found.ravel())
-                yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("n"), part.column("place"), lists], ["lang", "n", "place", "vector"])
+                yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("place"), lists], ["lang", "place", "vector"])
                 start += len(found)
 
     def learn(table: pa.Table) -> pa.Table:
         found = table.sort_by("place").column("vector").combine_chunks().flatten().to_numpy().reshape(-1, SLOTS)
         units, reach = cluster(found, centroids)
-        return pa.table({"lang": [table.column("lang")[0].as_py()] * len(units), "n": [table.column("n")[0].as_py()] * len(units), "centroid": pa.array(list(units), pa.list_(pa.float32())), "reach": reach})
+        return pa.table({"lang": [table.column("lang")[0].as_py()] * len(units), "centroid": pa.array(list(units), pa.list_(pa.float32())), "reach": reach})
 
-    sample = chosen.select("lang", "n", "place", "text").mapInArrow(vectors, "lang string, n long, place double, vector array<float>")
-    rows = sample.groupBy("lang").applyInArrow(learn, "lang string, n long, centroid array<float>, reach double").collect()
+    sample = chosen.select("lang", "place", "text").mapInArrow(vectors, "lang string, place double, vector array<float>")
+    rows = sample.groupBy("lang").applyInArrow(learn, "lang string, centroid array<float>, reach double").collect()
     # A text equally far from several languages gets the most frequent one.
-    rows.sort(key=lambda r: (-r["n"], r["lang"], r["centroid"]))
+    rows.sort(key=lambda r: (-counts[r["lang"]], r["lang"], r["centroid"]))
     units = np.array([r["centroid"] for r in rows], np.float32).reshape(-1, SLOTS)
     return LanguageModel(idf, [r["lang"] for r in rows], units, np.array([r["reach"] for r in rows]))
 
