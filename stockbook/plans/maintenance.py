@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources import catalog
@@ -18,10 +20,10 @@ def create_ledger_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.create_ledger_tables(spark, locations)
 
 
-def seed_catalogue_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_catalogue_if_empty(spark: SparkSession, data_dir: str, starter: Iterable[tuple] = ()) -> DataFrame:
     """The catalogue, seeded with the starter rows only if it was empty (then written anew)."""
     products = read_table(spark, data_dir, "products")
-    seeded = catalog.seed_catalogue_if_empty(spark, products)
+    seeded = catalog.seed_catalogue_if_empty(spark, products, starter)
     if seeded is products:
         return products
     path = f"{new_output_dir(spark, 'seed_catalogue')}/products"

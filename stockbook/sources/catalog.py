@@ -3,7 +3,7 @@ bring old delivery exports into the current schema."""
 
 from __future__ import annotations
 
-from decimal import Decimal
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +15,6 @@ from .tables import read_path
 # The ledger tables: logical name -> declared schema.
 LEDGER_TABLES = {"products": schemas.PRODUCTS, "sales": schemas.SALES, "deliveries": schemas.DELIVERIES}
 
-# The shop's starter catalogue: (name, brand, quantity, price, min_stock_level).
-STARTER_CATALOGUE = [
-    ("Paracetamol", "Panadol", 100, Decimal("5.00"), 20),
-    ("Ibuprofen", "Advil", 50, Decimal("8.50"), 15),
-    ("Amoxicillin", "Generic", 30, Decimal("12.00"), 10),
-    ("Vitamin C", "Redoxon", 80, Decimal("15.00"), 20),
-    ("Cough Syrup", "Benylin", 25, Decimal("18.00"), 5),
-]
-
 DEFAULT_QUANTITY = 0
 DEFAULT_MIN_STOCK = 10
 
@@ -56,10 +47,10 @@ def create_ledger_tables(spark: SparkSession, locations: dict[str, str]) -> Data
     return spark.createDataFrame(rows, "table_name string, existed boolean, row_count bigint")
 
 
-def seed_catalogue_if_empty(spark: SparkSession, products: DataFrame, starter=STARTER_CATALOGUE) -> DataFrame:
+def seed_catalogue_if_empty(spark: SparkSession, products: DataFrame, starter: Iterable[tuple] = ()) -> DataFrame:
     """``products`` unchanged if it has a row; else the starter rows with ids 1, 2, 3, ...
 
-    A missing quantity becomes 0 and a missing minimum 10. Seeding its own
+    Each starter row is (name, brand, quantity, price, min_stock_level). A missing quantity becomes 0 and a missing minimum 10. Seeding its own
     output again changes nothing, since that output is no longer empty.
     """
     if not products.isEmpty():

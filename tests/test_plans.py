@@ -1,6 +1,6 @@
 """Plan shapes that matter at scale: pushed filters, pruned reads, one shuffle into the scan."""
 
-from stockbook.operators import sales
+from stockbook.operators import deliveries, feeds, replay, sales
 from stockbook.plans import reports as jobs
 from stockbook.sources.tables import read_table
 
@@ -36,3 +36,17 @@ def test_sale_scan_is_fed_by_one_shuffle(spark, folder):
     shuffles = [line for line in below_scan if "Exchange" in line and "hashpartitioning(product_id" in line]
     assert len(shuffles) == 1
     assert "Exchange hashpartitioning(request_id" not in "\n".join(below_scan[: below_scan.index(shuffles[0]) + 1])
+
+
+def test_confirmations_are_settled_without_a_window(spark, folder):
+    confirmations, stored = read_table(spark, folder, "confirmations"), read_table(spark, folder, "deliveries")
+    assert "Window" not in _plan(deliveries.confirm_deliveries(confirmations, stored))
+    commands = feeds.delivery_commands(read_table(spark, folder, "delivery_requests"), confirmations)
+    assert "Window" not in _plan(replay.delivery_outcomes(commands, stored))
+
+
+def test_confirmations_without_a_delivery_are_not_shuffled_to_one_task(spark, folder):
+    confirmations, stored = read_table(spark, folder, "confirmations"), read_table(spark, folder, "deliveries")
+    plan = _plan(deliveries.confirm_deliveries(confirmations, stored))
+    by_delivery = [line for line in plan.split("\n") if "Join" in line and "delivery_id" in line]
+    assert by_delivery and plan.count("isnotnull(delivery_id") >= len(by_delivery)

@@ -95,12 +95,14 @@ def test_create_ledger_tables_creates_only_absent_ones(spark, folder):
 
 def test_seed_only_an_empty_catalogue(spark):
     empty = spark.createDataFrame([], schemas.PRODUCTS)
-    seeded = catalog.seed_catalogue_if_empty(spark, empty)
+    # Starter rows made up for the test.
+    starter = [(name, None, 9, Decimal("2.50"), 3) for name in ("Gauze", "Tape", "Salve")]
+    seeded = catalog.seed_catalogue_if_empty(spark, empty, starter)
     rows = [tuple(r) for r in seeded.orderBy("id").collect()]
-    assert [r[0] for r in rows] == [1, 2, 3, 4, 5] and rows[0][1] == "Paracetamol"
-    assert catalog.seed_catalogue_if_empty(spark, seeded) is seeded
+    assert [r[0] for r in rows] == [1, 2, 3] and rows[0][1:] == ("Gauze", None, 9, Decimal("2.50"), 3)
+    assert catalog.seed_catalogue_if_empty(spark, seeded, starter) is seeded
     one = spark.createDataFrame([(7, "Only", None, None, None, None)], schemas.PRODUCTS)
-    assert catalog.seed_catalogue_if_empty(spark, one).count() == 1
+    assert catalog.seed_catalogue_if_empty(spark, one, starter).count() == 1
     defaults = catalog.seed_catalogue_if_empty(spark, empty, [("X", None, None, Decimal("1.00"), None)]).first()
     assert (defaults["quantity"], defaults["min_stock_level"]) == (0, 10)
 
