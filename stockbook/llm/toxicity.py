@@ -26,7 +26,7 @@ SLOTS = 1 << 20
 TOXIC_ROWS, UNLABELLED_ROWS = 6_000, 14_000
 FEATURES = 512
 #: Distinct words whose features a worker remembers.
-MAX_WORDS = 1 << 19
+MAX_WORDS = 1 << 16
 
 
 def word_features(word: str) -> set[int]:
@@ -137,7 +137,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, out: str = "score") ->
     def run(batches):
         seen: dict[str, tuple[int, ...]] = {}
         for batch in batches:
-            odds = np.array([model.log_odds(t or "", seen) for t in batch.column("text").to_pylist()], float)
+            odds = np.fromiter((model.log_odds(t.as_py() or "", seen) for t in batch.column("text")), float, len(batch))
             yield batch.append_column(out, pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500)))))
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(out, DoubleType())]))
