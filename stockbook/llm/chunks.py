@@ -1,4 +1,4 @@
-"""A table of distinct text chunks, each tokenised once per Python worker."""
+"""A table of distinct text chunks, each tokenised once per task."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Distinct chunks a table holds before it starts afresh; bounds a worker's memory to about 150 MB.
-MAX_CHUNKS = 1 << 19
-#: Characters of text tokenised together.
-SLICE_CHARS = 1 << 21
+#: Distinct chunks a table holds before it starts afresh; bounds its memory to about 40 MB.
+MAX_CHUNKS = 1 << 17
+#: Bytes of text tokenised together.
+SLICE_BYTES = 1 << 19
 
 
 class ChunkTable:
@@ -49,16 +50,22 @@ class ChunkTable:
         return ids, np.diff(np.concatenate([[0], ends])[bounds])
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Cut batches into runs of rows holding about ``SLICE_CHARS`` of text; null texts become empty."""
+def row_slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows holding about ``SLICE_BYTES`` of text, so that few texts are Python objects at a time."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(text).to_pylist()]
-        start = size = 0
-        for end, t in enumerate(texts, 1):
-            size += len(t)
-            if size >= SLICE_CHARS or end == len(texts):
-                yield batch.slice(start, end - start), texts[start:end]
-                start, size = end, 0
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            end = min(len(batch), int(np.searchsorted(ends, before + SLICE_BYTES)) + 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
+def slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """The runs of rows of ``row_slices`` with their texts; null texts become empty."""
+    for rows in row_slices(batches, text):
+        yield rows, [t or "" for t in rows.column(text).to_pylist()]
 
 
 def id_lists(ids: np.ndarray, lengths: np.ndarray) -> pa.ListArray:

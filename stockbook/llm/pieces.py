@@ -44,17 +44,21 @@ def marked_words(text: str) -> list[str]:
 
 
 @functools.cache
-def _loaded(model_file: str) -> tuple[sentencepiece.SentencePieceProcessor, ChunkTable]:
+def _loaded(model_file: str) -> sentencepiece.SentencePieceProcessor:
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     if crosses_words(model) or model.encode("a") == model.encode(" a"):
         raise ValueError(f"{model_file}: pieces cross words or spaces are dropped, so words cannot be encoded alone")
+    return model
+
+
+def chunk_table(model: sentencepiece.SentencePieceProcessor) -> ChunkTable:
     # The model adds the first space itself, but not to an empty text.
     alone = [model.piece_to_id(MARK)]
 
     def encode(words: list[str]) -> list[list[int]]:
         return [ids or alone for ids in model.encode([w[1:] for w in words], num_threads=1)]
 
-    return model, ChunkTable(encode)
+    return ChunkTable(encode)
 
 
 def encode_documents(docs: DataFrame, model_file: str | None = None, decode: bool = False) -> DataFrame:
@@ -67,7 +71,9 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, decode: boo
     model_file = model_file or default_model()
 
     def run(batches):
-        model, table = _loaded(model_file)
+        # Workers outlive their tasks; the table must not, or later jobs would run short of memory.
+        model = _loaded(model_file)
+        table = chunk_table(model)
         for rows, texts in slices(batches, "text"):
             ids, lengths = table.join([w if t else [] for t in texts for w in [marked_words(t)]])
             columns = {"doc_id": rows.column("doc_id"), "ids": id_lists(ids, lengths)}

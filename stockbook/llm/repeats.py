@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .chunks import row_slices
 from .shingles import BASE, BASE_INVERSE, mix, powers, text_slices
 from .tables import read_corpus_table, spare, stored
 
@@ -196,7 +197,7 @@ def segment_bytes(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """The segments ``shared`` with their ``bytes``."""
 
     def run(batches):
-        for batch in batches:
+        for batch in row_slices(batches, "text"):
             texts = batch.column("text").to_pylist()
             rows = [[(s["anchor"], s["start"], s["strings"], s["lead"], t[s["start"] : s["start"] + s["strings"] + LENGTH - 1]) for s in found] for t, found in zip(texts, batch.column("found").to_pylist())]
             flat = list(zip(*(x for r in rows for x in r))) or [()] * 5
@@ -320,9 +321,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ranges = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches):
-        for batch in batches:
+        for batch in row_slices(batches, "text"):
             texts = [t or b"" for t in batch.column("text").to_pylist()]
-            kept, spans = zip(*map(cut, texts, batch.column("spans"))) if texts else ((), ())
+            kept, spans = zip(*map(cut, texts, batch.column("spans")))
             spans = [[{"start": a, "end": b} for a, b in s] for s in spans]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_bytes": pa.array(map(len, texts), pa.int64()), "kept": pa.array(kept, pa.binary()), "spans": pa.array(spans, ranges)})
 
@@ -338,7 +339,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     own, found = spare(docs, "_id"), spare(docs, "_spans")
 
     def run(batches):
-        for batch in batches:
+        for batch in row_slices(batches, "text"):
             texts = batch.column("text").to_pylist()
             kept = [None if t is None else cut(t.encode(), s)[0].decode(errors="ignore") for t, s in zip(texts, batch.column(found))]
             rows = batch.drop_columns([found])

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stockbook.llm import chat, fingerprints, mixing, neardup, pieces, quality, repeats, tokenfiles, topk, toxicity
+from stockbook.llm import chat, chunks, fingerprints, mixing, neardup, pieces, quality, repeats, tokenfiles, topk, toxicity
 from stockbook.llm.components import components
 from stockbook.llm.shingles import shingle_sets
 from stockbook.sources.tables import new_output_dir
@@ -55,6 +55,15 @@ def test_pieces_equal_the_library(docs, empty):
     assert pieces.piece_digests(empty).count() == 0
 
 
+def test_slices_hold_little_text_and_every_row(monkeypatch):
+    monkeypatch.setattr(chunks, "SLICE_BYTES", 10)
+    texts = ["", None, "x" * 25, "ab", "cd", None, "é" * 5, "", "y"]
+    batches = [pa.record_batch({"text": pa.array(t, pa.string())}) for t in (texts, [], [None, None], texts[3:])]
+    found = [rows.column("text").to_pylist() for rows in chunks.row_slices(batches, "text")]
+    assert [t for rows in found for t in rows] == [*texts, None, None, *texts[3:]]
+    assert all(sum(len((t or "").encode()) for t in rows[:-1]) < 10 for rows in found)
+
+
 def test_token_files_round_trip(spark, docs, empty):
     from tokenizers import Tokenizer
 
