@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import new_output_dir, table_path
@@ -19,6 +22,26 @@ def spare(df: DataFrame, name: str) -> str:
     return name
 
 
+#: Spark's setting for the bytes of rows that go to a Python worker at once, and what holds for tables written here.
+BATCH_BYTES, FEW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+@contextlib.contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Batches for Python are cut by bytes, not only by rows, so that long texts fit in memory.
+
+    A limit that the session sets itself stays; otherwise none is left behind.
+    """
+    if spark.conf.get(BATCH_BYTES, None):
+        yield
+        return
+    spark.conf.set(BATCH_BYTES, str(FEW_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_BYTES)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
@@ -26,5 +49,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     recomputing ``df`` for each of their passes.
     """
     path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
