@@ -1,9 +1,11 @@
 """Exact top-k search by inner product, pruning blocks of vectors by their bounds.
 
-Vectors lie in blocks by id range. A block's greatest and least value of each
-component bound the score that any of its vectors can reach. Each query visits
-blocks from the highest bound down, scores whole blocks at a time and stops when
-the next bound lies below its k-th best score.
+Vectors are cut into chunks by id range, and so are the queries. Each pair of a
+chunk of queries and a chunk of vectors is searched on its own, so a task holds
+one such pair whatever the number of vectors. Within it vectors lie in blocks. A
+block's greatest and least value of each component bound the score that any of
+its vectors can reach: blocks are visited from the highest bound down, and only
+for queries whose k-th best score that bound reaches.
 """
 
 from __future__ import annotations
@@ -13,13 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.sequence import number_rows
 from .tables import read_corpus_table, stored
 
-#: Vectors in a block, blocks that a task searches together, and queries that it serves at a time.
-BLOCK, BLOCKS, QUERIES = 256, 64, 512
+#: Vectors in a block, and queries that are scored against it at a time.
+BLOCK, TOGETHER = 256, 2048
+#: Queries and vectors that a task holds at a time.
+QUERIES, VECTORS = 1 << 14, 1 << 15
 SCALE = 64.0
-#: Integers below this size add up exactly in double precision.
-EXACT = float(1 << 53)
+#: Integers below these sizes add up exactly in single and in double precision.
+SINGLE, DOUBLE = float(1 << 24), float(1 << 53)
 
 
 def whole_vectors(vectors: DataFrame, scale: float = SCALE) -> DataFrame:
@@ -32,12 +37,14 @@ def whole_vectors(vectors: DataFrame, scale: float = SCALE) -> DataFrame:
     return vectors.filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.forall("embedding", finite)).select("vec_id", values.alias("values"))
 
 
-def _unpack(ids: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids, and vectors as rows; shorter ones end in zeros."""
+def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending ids, and their vectors as rows; shorter ones end in zeros."""
+    rows = rows.sort_by("vec_id").combine_chunks()
+    values = rows.column("values").combine_chunks()
     lengths = np.diff(values.offsets.to_numpy())
     out = np.zeros((len(lengths), max(lengths, default=0)))
     out[np.arange(out.shape[1]) < lengths[:, None]] = values.flatten().to_numpy()
-    return ids.to_numpy(zero_copy_only=False), out
+    return rows.column("vec_id").to_numpy().astype(np.int64), out
 
 
 def _widen(x: np.ndarray, size: int) -> np.ndarray:
@@ -48,32 +55,45 @@ def search(query_ids, queries, ids, vectors, k: int, block: int = BLOCK) -> tupl
     """The ``k`` best rows of ``vectors`` per query as query position, id and score; ids must ascend."""
     size = max(queries.shape[1], vectors.shape[1])
     queries, vectors = _widen(queries, size), _widen(vectors, size)
-    if size and size * np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) >= EXACT:
-        queries, vectors = queries.astype(np.int64), vectors.astype(np.int64)
+    most = size * np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0)
+    kind = np.float32 if most < SINGLE else np.float64 if most < DOUBLE else np.int64
+    queries, vectors = queries.astype(kind), vectors.astype(kind)
     starts = np.arange(0, len(ids), block)
-    most, least = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
-    bounds = np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ least.T
-    order = np.argsort(-bounds, axis=1, kind="stable")
-    none = np.iinfo(np.int64).min
-    best = np.full((len(queries), k), none, np.int64)
-    best_ids = np.full((len(queries), k), np.iinfo(np.int64).max, np.int64)
-    for turn in range(len(starts)):
-        now = order[:, turn]
-        open_ = bounds[np.arange(len(queries)), now] >= best[:, -1]
-        if not open_.any():
-            break
-        for b in np.unique(now[open_]):
-            at = np.flatnonzero(open_ & (now == b))
-            rows = slice(starts[b], starts[b] + block)
-            scores = (queries[at] @ vectors[rows].T).astype(np.int64)
-            own = query_ids[at, None] == ids[None, rows]
-            scores[own] = none
-            scores = np.hstack([best[at], scores])
-            found = np.hstack([best_ids[at], np.where(own, np.iinfo(np.int64).max, ids[None, rows])])
-            top = np.lexsort((found, -scores.astype(np.float64) if abs(scores[scores > none]).max(initial=0) < EXACT else ~scores))[:, :k]
-            best[at], best_ids[at] = np.take_along_axis(scores, top, 1), np.take_along_axis(found, top, 1)
-    kept = best_ids < np.iinfo(np.int64).max
-    return np.nonzero(kept)[0], best_ids[kept], best[kept]
+    highest, lowest = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
+    some = [slice(first, first + TOGETHER) for first in range(0, len(queries), TOGETHER)]
+    found = [_search_some(x.start, query_ids[x], queries[x], ids, vectors, k, block, highest, lowest) for x in some]
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _search_some(first, query_ids, queries, ids, vectors, k, block, highest, lowest):
+    """``search`` for a few queries, the first of them at position ``first``."""
+    bounds = np.maximum(queries, 0) @ highest.T + np.minimum(queries, 0) @ lowest.T
+    none = -np.inf if queries.dtype.kind == "f" else np.iinfo(np.int64).min
+    # The k-th best score and its id, once a query has k.
+    least, least_ids = np.full(len(queries), none, queries.dtype), np.full(len(queries), np.iinfo(np.int64).max)
+    # Query position, id and score: the best so far, then what was found since they were last put in order.
+    found, waiting = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.dtype))], 0
+    order = np.argsort(-bounds.max(axis=0), kind="stable")
+    for b in order:
+        open_ = np.flatnonzero(bounds[:, b] >= least)
+        if len(open_):
+            near = slice(b * block, (b + 1) * block)
+            scores = queries[open_] @ vectors[near].T
+            hits = np.flatnonzero(scores >= least[open_, None])
+            q, v = np.divmod(hits, scores.shape[1])
+            q, v, scores = open_[q], ids[near][v], scores.ravel()[hits]
+            better = ((scores > least[q]) | (v < least_ids[q])) & (v != query_ids[q])
+            found.append((q[better], v[better], scores[better]))
+            waiting += len(found[-1][0])
+        if waiting >= k * len(queries) or waiting and b == order[-1]:
+            q, v, scores = (np.concatenate(x) for x in zip(*found))
+            best = np.lexsort((v, -scores, q))
+            rank = np.arange(len(q)) - np.searchsorted(q[best], q[best])
+            best, last = best[rank < k], rank[rank < k] == k - 1
+            found, waiting = [(q[best], v[best], scores[best])], 0
+            least[q[best][last]], least_ids[q[best][last]] = scores[best][last], v[best][last]
+    at, found_ids, scores = found[0]
+    return at + first, found_ids, scores.astype(np.int64)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -83,45 +103,29 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     go to the smaller id, and a query with fewer candidates gets them all. A row
     with the query's own id is no candidate, and a repeated id is searched once.
     Shorter vectors count as if they ended in zeros.
-    Each group of queries meets each group of blocks once, as whole groups.
     """
-    spark = vectors.sparkSession
 
-    def packed(rows: DataFrame, size: int, name: str) -> DataFrame:
-        """Groups of about ``size`` rows by id range, each as one row."""
+    def chunked(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
+        """Rows with the number of their chunk of ``size`` neighbours by id, and how many chunks there are."""
         rows = stored(rows.groupBy("vec_id").agg(F.min("values").alias("values")), name)
-        parts = max(1, -(-rows.count() // size))
-        groups = rows.repartitionByRange(parts, "vec_id").sortWithinPartitions("vec_id")
-
-        def run(batches):
-            ids, values = [], []
-            for batch in batches:
-                ids.append(batch.column("vec_id"))
-                values.append(batch.column("values"))
-            if ids:
-                ids, values = (pa.chunked_array(x).combine_chunks() for x in (ids, values))
-                one = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
-                yield pa.RecordBatch.from_pydict({f"{name}_ids": one(ids.cast(pa.int64())), f"{name}_values": one(values)})
-
-        return stored(groups.mapInArrow(run, f"{name}_ids array<long>, {name}_values array<array<double>>"), name)
-
-    asked, held = packed(queries, QUERIES, "query"), packed(vectors, BLOCK * BLOCKS, "block")
-    if not asked.count() or not held.count():
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    groups = asked.withColumn("_group", F.monotonically_increasing_id())
-    numbers = [r[0] for r in groups.select("_group").collect()]
-    pairs = held.withColumn("_group", F.explode(F.array(*map(F.lit, numbers)))).join(groups, "_group").repartition(max(len(numbers), 8))
-
-    def run(batches):
-        for batch in batches:
-            for i in range(len(batch)):
-                one = [_unpack(batch.column(f"{x}_ids")[i].values, batch.column(f"{x}_values")[i].values) for x in ("query", "block")]
-                at, found, scores = search(*one[0], *one[1], k)
-                yield pa.RecordBatch.from_pydict({"query_id": one[0][0][at], "vec_id": found, "score": scores})
-
+        chunk = F.floor((F.col("rank") - 1) / size).alias(name)
+        return number_rows(rows, ["vec_id"]).select("vec_id", "values", chunk), -(-rows.count() // size)
+
+    (asked, query_chunks), (held, vector_chunks) = chunked(queries, QUERIES, "_queries"), chunked(vectors, VECTORS, "_vectors")
+    if not query_chunks or not vector_chunks:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+
+    def run(asked: pa.Table, held: pa.Table) -> pa.Table:
+        (query_ids, queries), (ids, values) = _unpack(asked), _unpack(held)
+        at, found, scores = search(query_ids, queries, ids, values, k)
+        return pa.table({"query_id": query_ids[at], "vec_id": found, "score": scores})
+
+    each = lambda chunks, name: F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<long>")).alias(name)
+    pair = ["_queries", "_vectors"]
+    asked, held = asked.select("*", each(vector_chunks, "_vectors")), held.select("*", each(query_chunks, "_queries"))
+    found = asked.groupBy(*pair).cogroup(held.groupBy(*pair)).applyInArrow(run, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = pairs.mapInArrow(run, "query_id long, vec_id long, score long").withColumn("rank", F.row_number().over(order))
-    return best.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def search_corpus(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20) -> DataFrame:

@@ -230,6 +230,27 @@ def test_top_k_equals_a_full_scan(spark):
     assert topk.top_k(none, none).count() == 0
 
 
+def test_a_search_task_holds_few_vectors_at_a_time(spark, monkeypatch):
+    values = np.random.default_rng(2).integers(-20, 20, (10_000, 64)).astype(float)
+    whole = spark.createDataFrame(list(enumerate(values.tolist())), "vec_id long, values array<double>")
+    unpack = topk._unpack
+
+    def watched(*rows):
+        # Whatever came with these rows counts too; all vectors together take 5 MB.
+        assert sum(x.get_total_buffer_size() for x in rows) < 1_000_000
+        return unpack(*rows)
+
+    monkeypatch.setattr(topk, "_unpack", watched)
+    monkeypatch.setattr(topk, "VECTORS", 256)
+    monkeypatch.setattr(topk, "QUERIES", 64)
+    got = topk.top_k(whole, whole.filter("vec_id % 20 = 0"), 3).groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id"))).alias("best")).collect()
+    assert len(got) == 500
+    for r in got:
+        scores = values @ values[r["query_id"]]
+        scores[r["query_id"]] = -np.inf
+        assert [b["vec_id"] for b in r["best"]] == np.lexsort((np.arange(len(values)), -scores))[:3].tolist()
+
+
 def test_chat_reads_back(spark):
     # Made-up turns that hold the template's own control strings.
     nasty = "\\### Assistant: </turn> ok\n: # <\\"
