@@ -297,7 +297,7 @@ def apply_commands(draft: Draft, commands: DataFrame, order: list[str] = sales.R
         products, deliveries = replay.concerned(commands, products, deliveries)
     draft.write("quarantine", feeds.invalid_commands(commands))
     details = draft.write("outcomes", replay.replay_details(commands, products, deliveries, order))
-    draft.change("products", replay.products_touched(details, products, order))
+    draft.change("products", replay.products_touched(details, products))
     draft.append("sale_records", sales.append_sale_rows(details.where(c("reason") == "sold"), draft.read("sale_records"), order))
     draft.change("deliveries", replay.deliveries_touched(details, deliveries))
     return details
