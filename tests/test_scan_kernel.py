@@ -74,12 +74,13 @@ def test_walk_matches_plain_walk_across_batches(case):
     frame = pa.RecordBatch.from_pylist([dict(zip(columns, r)) for r in rows], schema=pa.schema(list(kinds.items())))
     edges = [0, *cuts, len(rows)]
     batches = [frame.slice(a, b - a) for a, b in zip(edges[:-1], edges[1:]) if b > a]
-    got = pd.DataFrame([r for batch in scan._walk(iter(batches)) for r in batch.to_pylist()])
     want = plain_walk(rows)
-    assert len(got) == len(want)
-    for r in got.itertuples():
-        after = None if pd.isna(r.stock_after) else int(r.stock_after)
-        seen = None if pd.isna(r.stock_seen) else int(r.stock_seen)
-        assert (int(r.scan_code), after, seen) == want[r.request_id], r
-        if r.scan_code == scan.SOLD:
-            assert r.unit_cents == 250
+    for short in (0, 10, scan.SHORT):
+        got = pd.DataFrame([r for batch in scan._walk(iter(batches), short) for r in batch.to_pylist()])
+        assert len(got) == len(want)
+        for r in got.itertuples():
+            after = None if pd.isna(r.stock_after) else int(r.stock_after)
+            seen = None if pd.isna(r.stock_seen) else int(r.stock_seen)
+            assert (int(r.scan_code), after, seen) == want[r.request_id], r
+            if r.scan_code == scan.SOLD:
+                assert r.unit_cents == 250
